@@ -1,0 +1,26 @@
+"""Reference SQL for queries whose result plain SQL can state.
+
+Each ``sql/NAME.sql`` file beside this module is DuckDB SQL over views named
+after the input tables (``workbook_cells``, ``workbook_files``,
+``tree_measurements``) and computes what the query of the same name returns.
+The test suite runs both and compares them.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def load_all() -> dict[str, str]:
+    out = {}
+    if os.path.isdir(SQL_DIR):
+        for fn in sorted(os.listdir(SQL_DIR)):
+            if fn.endswith(".sql") and not fn.startswith("_"):
+                with open(os.path.join(SQL_DIR, fn), encoding="utf-8") as fh:
+                    out[fn[:-4]] = fh.read()
+    return out
+
+
+ORACLE_SQL = load_all()

@@ -1,0 +1,52 @@
+"""Bucketed Parquet tables that micro-batches update in place.
+
+A table is partitioned by ``bucket = pmod(xxhash64(key), n_buckets)``.  A
+micro-batch rewrites only the buckets its rows fall in: the merged rows of
+those buckets are first written to a staging folder named after the batch,
+then copied over the table with dynamic partition overwrite.  Every step is
+a pure function of the batch and the table's earlier state, so a batch that
+is replayed after a failure writes the same result again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: str, n_buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+
+
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
+                 partition: str | None = None) -> None:
+    """Create an empty table at ``path`` unless one exists."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition is not None:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType,
+               partition: str | None = None, values=None) -> DataFrame:
+    """Read a table with its schema, optionally only some partitions (pruned)."""
+    df = spark.read.schema(schema).parquet(path)
+    if partition is not None and values is not None:
+        df = df.where(F.col(partition).isin(list(values)))
+    return df
+
+
+def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, staging: str,
+                         partition: str) -> None:
+    """Replace the partitions present in ``rows`` (and only those) at ``path``."""
+    rows.write.mode("overwrite").partitionBy(partition).parquet(staging)
+    (spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
+def with_schema(schema: T.StructType, *extra: T.StructField) -> T.StructType:
+    return T.StructType(list(schema.fields) + list(extra))
