@@ -30,6 +30,10 @@ MEASUREMENT_SCHEMA = T.StructType([
 ])
 MEASUREMENT_COLUMNS = tuple(f.name for f in MEASUREMENT_SCHEMA.fields)
 
+# Columns ordering otherwise tied versions of a record, after the rules above.
+TIE_BREAK_COLUMNS = ("remarks", "workbook_id", "plot_id", "tree_no", "estado", "clave_umafor",
+                     "cveecon4", "taxon", "measured_at")
+
 # Intake check codes, in report order.
 REASONS = ("missing_workbook", "missing_taxon", "bad_diameter", "bad_height")
 
@@ -46,6 +50,8 @@ def version_order() -> F.Column:
 
     Latest ``received_at`` first; then a non-null, larger diameter; then a
     larger height (null lowest); then remarks in byte order, null first.
+    Rows still tied are ordered by their remaining columns (ascending, null
+    first), so every run keeps the same version.
     """
     return F.struct(
         (-F.unix_micros("received_at")).alias("k1"),
@@ -53,7 +59,7 @@ def version_order() -> F.Column:
         (-F.col("diam_cm")).alias("k3"),
         F.col("alt_m").isNull().alias("k4"),
         (-F.col("alt_m")).alias("k5"),
-        F.col("remarks").alias("k6"),
+        *[F.col(c).alias(f"t_{c}") for c in TIE_BREAK_COLUMNS],
     )
 
 
