@@ -6,7 +6,8 @@ Discovery reads the cell table twice, whatever the number of workbooks:
    small row: extent, the squished row-1 and row-2 texts, and statistics of
    the data cells.  Sheet presence, the main-sheet checks, the rebuilt
    headers, the non-empty level columns, the chosen lookup columns and the
-   description scores all derive from this profile.
+   description scores all derive from this profile
+   (:func:`workbook_facts`, :func:`description_choice`).
 2. :func:`level_check` pairs each level-sheet row's level and description
    cells, to reject workbooks whose descriptions are all numeric.
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xylem.functions.text import UNSIGNED_DECIMAL, parse_level, squish, trim_blank
+from xylem.operators.joins import join_lookup
 from xylem.sources.cells import LEVEL_SHEET, MAIN_SHEET, READ_SHEETS, SOURCE_SHEET, workbook_scan
 
 # Header keywords (lower case, accents kept) that locate lookup columns.
@@ -61,10 +63,13 @@ def column_profile(cells: DataFrame) -> DataFrame:
     squished values of rows 3 and below.  The aggregation combines map-side,
     so its shuffle carries one partial row per column and task.
     """
-    v = F.when(F.col("sheet").isin(*READ_SHEETS), trim_blank("value"))
-    sq = squish(v)
+    cleaned = cells.select(
+        WB, "sheet", "row_no", "col_no",
+        F.when(F.col("sheet").isin(*READ_SHEETS), trim_blank("value")).alias("v"))
+    cleaned = cleaned.withColumn("sq", squish("v"))
+    v, sq = F.col("v"), F.col("sq")
     data = (F.col("row_no") >= 3) & v.isNotNull()
-    return cells.groupBy(WB, "sheet", "col_no").agg(
+    return cleaned.groupBy(WB, "sheet", "col_no").agg(
         F.max("row_no").alias("max_row"),
         F.max(F.when(F.col("row_no") == 1, sq)).alias("h1"),
         F.max(F.when(F.col("row_no") == 2, sq)).alias("h2"),
@@ -77,24 +82,6 @@ def _sheet(profile: DataFrame, name: str) -> DataFrame:
     return profile.where(F.col("sheet") == name)
 
 
-def sheet_presence(profile: DataFrame) -> DataFrame:
-    """Per workbook (any sheet): which of the three read sheets it has."""
-    def has(name):
-        return F.max((F.col("sheet") == name).cast("int")) == 1
-    return profile.groupBy(WB).agg(has(MAIN_SHEET).alias("has_main"),
-                                   has(LEVEL_SHEET).alias("has_level"),
-                                   has(SOURCE_SHEET).alias("has_source"))
-
-
-def main_sheet_stats(profile: DataFrame) -> DataFrame:
-    """Per workbook: extent of the main sheet and its filled header cells."""
-    filled = ((F.col("col_no").between(1, 8) & F.col("h1").isNotNull())
-              | (F.col("col_no").isin(9, 10) & F.col("h2").isNotNull()))
-    return _sheet(profile, MAIN_SHEET).groupBy(WB).agg(
-        F.max("max_row").alias("max_row"), F.max("col_no").alias("max_col"),
-        F.count_if(filled).alias("n_header"))
-
-
 def reconstruct_headers(profile: DataFrame, main_ok: DataFrame) -> DataFrame:
     """One name per main-sheet column 1-10 from the two-row merged header.
 
@@ -118,87 +105,87 @@ def drop_empty_columns(stats: DataFrame) -> DataFrame:
     return stats.where(F.col("n_values") > 0).select(WB, "col_no", "header")
 
 
-def level_columns(profile: DataFrame) -> DataFrame:
-    """Per workbook with a level sheet: the level column and description candidates.
+def level_check(scanned: DataFrame, choice: DataFrame) -> DataFrame:
+    """Per workbook: level-sheet rows whose level parses and whose description is text."""
+    cells = (scanned.where((F.col("sheet") == LEVEL_SHEET)
+                           & (F.col("row_no") >= LEVEL_FIRST_DATA_ROW))
+             .transform(lambda df: join_lookup(df, choice.select(WB, "level_col", "desc_col"), WB))
+             .where((F.col("col_no") == F.col("level_col"))
+                    | (F.col("col_no") == F.col("desc_col"))))
+    rows = cells.groupBy(WB, "row_no").agg(
+        F.max(F.when(F.col("col_no") == F.col("level_col"), F.col("value"))).alias("lv"),
+        F.max(F.when(F.col("col_no") == F.col("desc_col"), squish("value"))).alias("ds"))
+    return rows.groupBy(WB).agg(F.count_if(
+        parse_level("lv").isNotNull() & F.col("ds").isNotNull()
+        & ~F.col("ds").rlike(UNSIGNED_DECIMAL)).alias("n_text_desc"))
+
 
-    Level column: the one header containing both keywords if exactly one
-    does, else the one containing the level keyword if exactly one does.
-    Candidates: other headers containing the description keyword, ascending.
+def workbook_facts(profile: DataFrame) -> DataFrame:
+    """Per workbook, in one aggregation over its column profile.
+
+    Sheet presence, the main-sheet extent and filled header cells, the level
+    column (from the non-empty level-sheet columns' headers) and the
+    sources-sheet key and label columns.
     """
-    headers = drop_empty_columns(level_column_stats(profile))
-    h = F.lower(F.col("header"))
-    nivel = h.contains(LEVEL_WORD)
-    both = nivel & h.contains(ASSIGN_WORD)
-    agg = headers.groupBy(WB).agg(
-        F.count_if(both).alias("n_both"),
-        F.min(F.when(both, F.col("col_no"))).alias("c_both"),
-        F.count_if(nivel).alias("n_nivel"),
-        F.min(F.when(nivel, F.col("col_no"))).alias("c_nivel"))
-    level = agg.select(WB, F.when(F.col("n_both") == 1, F.col("c_both"))
-                       .when(F.col("n_nivel") == 1, F.col("c_nivel")).alias("level_col"))
-    cand = (headers.join(level, WB, "left")
-            .where(h.contains(DESCRIPTION_WORD)
-                   & (F.col("level_col").isNull() | (F.col("col_no") != F.col("level_col"))))
-            .groupBy(WB).agg(F.array_sort(F.collect_list("col_no")).alias("desc_candidates")))
-    base = _sheet(profile, LEVEL_SHEET).select(WB).distinct()
-    return (base.join(level, WB, "left").join(cand, WB, "left")
-            .select(WB, "level_col", F.coalesce("desc_candidates", F.array().cast("array<int>"))
-                    .alias("desc_candidates")))
-
-
-def source_columns(profile: DataFrame) -> DataFrame:
-    """Per workbook with a sources sheet: the key and label columns (row-1 headers)."""
-    h = F.lower(F.col("h1"))
-    fuente = h.contains(SOURCE_WORD)
-    refer = h.contains(LABEL_WORD)
-    agg = _sheet(profile, SOURCE_SHEET).groupBy(WB).agg(
+    sheet = F.col("sheet")
+    main, level, source = sheet == MAIN_SHEET, sheet == LEVEL_SHEET, sheet == SOURCE_SHEET
+    lh = F.lower(F.col("h2"))
+    level_hdr = level & (F.col("n_values") > 0)
+    nivel = level_hdr & lh.contains(LEVEL_WORD)
+    both = nivel & lh.contains(ASSIGN_WORD)
+    sh = F.lower(F.col("h1"))
+    fuente = source & sh.contains(SOURCE_WORD)
+    refer = source & sh.contains(LABEL_WORD)
+    filled = main & ((F.col("col_no").between(1, 8) & F.col("h1").isNotNull())
+                     | (F.col("col_no").isin(9, 10) & F.col("h2").isNotNull()))
+    agg = profile.groupBy(WB).agg(
+        F.max(main.cast("int")).alias("m"), F.max(level.cast("int")).alias("l"),
+        F.max(source.cast("int")).alias("s"),
+        F.max(F.when(main, F.col("max_row"))).alias("max_row"),
+        F.max(F.when(main, F.col("col_no"))).alias("max_col"),
+        F.count_if(filled).alias("n_header"),
+        F.count_if(both).alias("n_both"), F.min(F.when(both, F.col("col_no"))).alias("c_both"),
+        F.count_if(nivel).alias("n_nivel"), F.min(F.when(nivel, F.col("col_no"))).alias("c_nivel"),
         F.count_if(fuente).alias("n_source_headers"),
         F.min(F.when(fuente, F.col("col_no"))).alias("c_source"),
         F.count_if(refer).alias("n_label_headers"),
         F.min(F.when(refer, F.col("col_no"))).alias("c_label"))
+    has_level = F.col("l") == 1
     return agg.select(
-        WB, "n_source_headers", "n_label_headers",
+        WB, (F.col("m") == 1).alias("has_main"), has_level.alias("has_level"),
+        (F.col("s") == 1).alias("has_source"), "max_row", "max_col", "n_header",
+        F.when(has_level, F.when(F.col("n_both") == 1, F.col("c_both"))
+               .when(F.col("n_nivel") == 1, F.col("c_nivel"))).alias("level_col"),
+        "n_source_headers", "n_label_headers",
         F.when(F.col("n_source_headers") == 1, F.col("c_source")).alias("source_col"),
         F.when(F.col("n_label_headers") == 1, F.col("c_label")).alias("label_col"))
 
 
-def pick_description_column(levels: DataFrame, stats: DataFrame) -> DataFrame:
-    """Choose the most text-like description column per workbook.
+def description_choice(profile: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per workbook: description candidates and the winning column with its score.
 
-    Score: mean length of the non-blank squished values minus 100 times the
-    share that look like unsigned decimals; no values scores minus infinity.
-    The highest score wins, ties to the smaller column; a sole candidate wins
-    unscored.
+    Candidates are the non-empty level-sheet columns, other than the level
+    column, whose header contains the description keyword; the score is
+    that of :func:`pick_description_column`.  One join with the small
+    per-workbook facts and one aggregation.
     """
-    cand = (levels.where(F.col("level_col").isNotNull() & (F.size("desc_candidates") >= 1))
-            .select(WB, F.size("desc_candidates").alias("n_cand"),
-                    F.explode("desc_candidates").alias("col_no")))
+    cols = profile.where((F.col("sheet") == LEVEL_SHEET) & (F.col("n_values") > 0)
+                         & F.lower(F.col("h2")).contains(DESCRIPTION_WORD))
+    joined = join_lookup(cols, facts.select(WB, "level_col"), WB)
+    cand = joined.where(F.col("level_col").isNull() | (F.col("col_no") != F.col("level_col")))
     n = F.col("n_values")
-    score = F.when(n > 0, F.col("sum_len") / n - F.lit(100.0) * (F.col("n_numeric") / n)) \
-        .otherwise(F.lit(float("-inf")))
-    scored = cand.join(stats, [WB, "col_no"], "left").select(WB, "col_no", "n_cand",
-                                                              score.alias("score"))
-    best = scored.groupBy(WB).agg(
-        F.max_by("col_no", F.struct("score", -F.col("col_no"))).alias("desc_col"),
-        F.max("score").alias("best"),
-        F.max("n_cand").alias("n_cand"))
-    return best.select(WB, "desc_col",
-                       F.when(F.col("n_cand") > 1, F.col("best")).cast("double").alias("score"))
-
-
-def level_check(scanned: DataFrame, choice: DataFrame) -> DataFrame:
-    """Per workbook: level-sheet rows whose level parses and whose description is text."""
-    cells = (scanned.where((F.col("sheet") == LEVEL_SHEET)
-                           & (F.col("row_no") >= LEVEL_FIRST_DATA_ROW))
-             .join(choice.select(WB, "level_col", "desc_col"), WB)
-             .where((F.col("col_no") == F.col("level_col"))
-                    | (F.col("col_no") == F.col("desc_col"))))
-    rows = cells.groupBy(WB, "row_no").agg(
-        F.max(F.when(F.col("col_no") == F.col("level_col"), F.col("value"))).alias("lv"),
-        F.max(F.when(F.col("col_no") == F.col("desc_col"), squish("value"))).alias("ds"))
-    return rows.groupBy(WB).agg(F.count_if(
-        parse_level("lv").isNotNull() & F.col("ds").isNotNull()
-        & ~F.col("ds").rlike(UNSIGNED_DECIMAL)).alias("n_text_desc"))
+    score = F.col("sum_len") / n - F.lit(100.0) * (F.col("n_numeric") / n)
+    agg = cand.groupBy(WB).agg(
+        F.array_sort(F.collect_list("col_no")).alias("desc_candidates"),
+        F.count(F.lit(1)).alias("n_cand"),
+        F.max_by("col_no", F.struct(score, -F.col("col_no"))).alias("best_col"),
+        F.max(score).alias("best"),
+        F.first("level_col").alias("lc"))
+    return agg.select(
+        WB, "desc_candidates",
+        F.when(F.col("lc").isNotNull(), F.col("best_col")).alias("desc_col"),
+        F.when(F.col("lc").isNotNull() & (F.col("n_cand") > 1), F.col("best"))
+        .cast("double").alias("score"))
 
 
 def layout_summary(profile: DataFrame, scanned: DataFrame) -> DataFrame:
@@ -207,15 +194,13 @@ def layout_summary(profile: DataFrame, scanned: DataFrame) -> DataFrame:
     ``problems`` lists every check that rejects the workbook, in report
     order; a workbook with an empty list is valid.
     """
-    presence = sheet_presence(profile)
-    levels = level_columns(profile)
-    picked = pick_description_column(levels, level_column_stats(profile))
-    choice = levels.join(picked, WB)
+    facts = workbook_facts(profile)
+    desc = description_choice(profile, facts)
+    wide = facts.join(desc, WB, "left")
+    choice = wide.where(F.col("level_col").isNotNull() & F.col("desc_col").isNotNull()) \
+        .select(WB, "level_col", "desc_col")
     text_desc = level_check(scanned, choice)
-    wide = (presence.join(main_sheet_stats(profile), WB, "left")
-            .join(levels, WB, "left").join(picked, WB, "left")
-            .join(source_columns(profile), WB, "left")
-            .join(text_desc, WB, "left"))
+    wide = wide.join(text_desc, WB, "left")
     has_main, has_level, has_source = F.col("has_main"), F.col("has_level"), F.col("has_source")
     n_cand = F.coalesce(F.size("desc_candidates"), F.lit(0))
     checks = {
@@ -233,7 +218,8 @@ def layout_summary(profile: DataFrame, scanned: DataFrame) -> DataFrame:
     flags = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
                                       for name, cond in checks.items()]))
     return wide.select(WB, "has_main", "has_level", "has_source", "level_col",
-                       F.coalesce("desc_candidates", F.array().cast("array<int>"))
+                       F.when(has_level, F.coalesce("desc_candidates",
+                                                    F.array().cast("array<int>")))
                        .alias("desc_candidates"),
                        "source_col", "label_col", "desc_col", "score",
                        flags.alias("problems"))
