@@ -76,7 +76,8 @@ def _placeholder_text(shape: str) -> str | None:
     for i, part in enumerate(parts[1:]):
         out.append(f" {_PREFIX}{i} ")
         out.append(part)
-    return "".join(out)
+    # Leading blanks would read as an indentation error.
+    return "".join(out).strip(" ")
 
 
 def _check(node, n_coef: int) -> bool:
@@ -119,6 +120,14 @@ def is_supported_shape(shape: str) -> bool:
     return parse_shape(shape) is not None
 
 
+def is_supported_equation(text: str) -> bool:
+    """Plain-Python support check of an equation text (same rule as in Spark)."""
+    if text is None or SHAPE_PLACEHOLDER in text:
+        return False
+    shape = re.sub(r"(?<![^\W\d_])(?<![0-9_])[0-9]+(?:\.[0-9]+)?", SHAPE_PLACEHOLDER, text)
+    return is_supported_shape(shape)
+
+
 @F.pandas_udf(T.BooleanType())
 def shape_is_supported(shapes: pd.Series) -> pd.Series:
     """Vectorised grammar check over a batch of shapes."""
@@ -216,7 +225,10 @@ def compile_shapes(shapes, shape: Column, coef: Column, diam: Column, alt: Colum
         value = _compile(parse_shape(s), coef, d, a)
         cond = shape == F.lit(s)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return F.lit(None).cast("double") if expr is None else expr
+    if expr is None:
+        return F.lit(None).cast("double")
+    # Both measures are required, whether or not the equation uses them.
+    return F.when(d.isNotNull() & a.isNotNull(), expr)
 
 
 # ---------------------------------------------------------------------------
@@ -281,7 +293,9 @@ def evaluate_batch(shapes: pd.Series, coefs: pd.Series, diam: pd.Series,
             rows = [coefs.iloc[p] for p in pos]
             mat = np.array([[np.nan] * n if r is None else list(r)[:n] + [np.nan] * (n - len(r))
                             for r in rows], dtype=float).reshape(len(pos), n)
-            out[pos] = _np_eval(tree, mat, d_all[pos], a_all[pos])
+            value = _np_eval(tree, mat, d_all[pos], a_all[pos])
+            known = np.isfinite(d_all[pos]) & np.isfinite(a_all[pos])
+            out[pos] = np.where(known, value, np.nan)
     res = pd.Series(out)
     return res.where(np.isfinite(out), None)
 
@@ -310,7 +324,11 @@ def equation_info(equations: DataFrame, column: str = "ecuacion_normalizada") ->
                    equation_coefficients(column).alias("coefficients")))
     shapes = eqs.select("shape").distinct().select(
         "shape", shape_is_supported("shape").alias("supported"))
-    return eqs.join(shapes, "shape").select(column, "shape", "coefficients", "supported")
+    # A '#' already in the text would be taken for a coefficient place.
+    literal_hash = F.instr(F.col(column), SHAPE_PLACEHOLDER) > 0
+    return eqs.join(shapes, "shape").select(
+        column, "shape", "coefficients",
+        (F.col("supported") & ~literal_hash).alias("supported"))
 
 
 def plan_shapes(info: DataFrame, usage: DataFrame | None = None,
