@@ -146,8 +146,12 @@ def shape_is_supported(shapes: pd.Series) -> pd.Series:
 # its operand in the expression tree, so the expanded size of every shape is
 # computed first and shapes over budget are left to the vectorised path.
 
-# Largest expanded expression (in nodes) compiled natively for one shape.
-MAX_NATIVE_NODES = 4000
+# Largest expanded expression (in nodes) compiled natively for one shape, and
+# for all compiled shapes together: beyond that the generated code of the
+# evaluating stage outgrows the JVM's method size limit and loses whole-stage
+# code generation, which is slower than the vectorised path.
+MAX_NATIVE_NODES = 600
+MAX_NATIVE_TOTAL_NODES = 400
 
 
 def _finite(c: Column) -> Column:
@@ -215,15 +219,33 @@ def _compile(node, coef: Column, diam: Column, alt: Column) -> Column:
     return F.pow(_finite(x), _finite(args[1]))
 
 
-def compile_shapes(shapes, shape: Column, coef: Column, diam: Column, alt: Column) -> Column:
-    """One native expression evaluating every listed shape; null for other shapes."""
+def shape_ids(shapes, shape: Column) -> Column:
+    """The position (from 1) of each row's shape in ``shapes``; null for others.
+
+    Computing it on the small catalog side lets the per-tree dispatch
+    compare integers instead of shape texts.
+    """
+    expr = None
+    for i, s in enumerate(shapes, start=1):
+        cond = shape == F.lit(s)
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return F.lit(None).cast("int") if expr is None else expr
+
+
+def compile_shapes(shapes, shape: Column, coef: Column, diam: Column, alt: Column,
+                   shape_id: Column | None = None) -> Column:
+    """One native expression evaluating every listed shape; null for other shapes.
+
+    With ``shape_id`` (see :func:`shape_ids`) rows are dispatched on the
+    integer id, otherwise on the shape text.
+    """
     d, a = _finite(diam.cast("double")), _finite(alt.cast("double"))
     expr = None
-    for s in shapes:
+    for i, s in enumerate(shapes, start=1):
         if not is_native_shape(s):
             continue
         value = _compile(parse_shape(s), coef, d, a)
-        cond = shape == F.lit(s)
+        cond = (shape == F.lit(s)) if shape_id is None else (shape_id == F.lit(i))
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     if expr is None:
         return F.lit(None).cast("double")
@@ -345,28 +367,40 @@ def plan_shapes(info: DataFrame, usage: DataFrame | None = None,
         ranked = sup.groupBy("shape").count()
     top = ranked.orderBy(F.desc("count"), F.asc("shape")).limit(cap + 1).collect()
     shapes = [r["shape"] for r in top]
-    native = [x for x in shapes[:cap] if is_native_shape(x)]
+    native, budget = [], MAX_NATIVE_TOTAL_NODES
+    for x in shapes[:cap]:
+        if is_native_shape(x) and expanded_size(parse_shape(x)) <= budget:
+            native.append(x)
+            budget -= expanded_size(parse_shape(x))
     return native, len(shapes) > cap or len(native) < len(shapes[:cap])
 
 
 def evaluate(df: DataFrame, shapes: list[str], overflow: bool,
              shape: str = "shape", coef: str = "coefficients",
-             diam: str = "diam", alt: str = "alt", out: str = "value") -> DataFrame:
+             diam: str = "diam", alt: str = "alt", out: str = "value",
+             shape_id: str | None = None) -> DataFrame:
     """Add column ``out`` with each row's equation evaluated at (diam, alt).
 
     Rows whose shape is in ``shapes`` use the native expression.  When
     ``overflow`` is set, the remaining rows are evaluated by the pandas UDF
-    and the two parts are unioned, so the UDF sees only those rows.
+    in the same pass (it skips rows handled natively).  Pass ``shape_id``
+    when the rows carry :func:`shape_ids` of ``shapes``.
     """
     shapes = [s for s in shapes if is_native_shape(s)]
-    native = compile_shapes(shapes, F.col(shape), F.col(coef), F.col(diam), F.col(alt))
+    sid = F.col(shape_id) if shape_id is not None else None
+    native = compile_shapes(shapes, F.col(shape), F.col(coef), F.col(diam), F.col(alt), sid)
     if not overflow:
         return df.withColumn(out, native)
     from xylem.session import ship_package
     ship_package(df.sparkSession)
-    known = F.coalesce(F.col(shape).isin(*shapes), F.lit(False)) if shapes else F.lit(False)
-    fast = df.where(known).withColumn(out, native)
-    slow = df.where(~known).withColumn(
-        out, evaluate_equation_udf(F.col(shape), F.col(coef),
-                                   F.col(diam).cast("double"), F.col(alt).cast("double")))
-    return fast.unionByName(slow)
+    if sid is not None:
+        known = sid.isNotNull()
+    elif shapes:
+        known = F.coalesce(F.col(shape).isin(*shapes), F.lit(False))
+    else:
+        known = F.lit(False)
+    # One pass: the vectorised path receives a null shape (and does no work)
+    # for rows the native expression handles.
+    slow = evaluate_equation_udf(F.when(~known, F.col(shape)), F.col(coef),
+                                 F.col(diam).cast("double"), F.col(alt).cast("double"))
+    return df.withColumn(out, F.when(known, native).otherwise(slow))

@@ -79,14 +79,16 @@ class Evaluation:
         self.catalog = cat
         shapes, overflow = eqn.plan_shapes(cat.select("shape", "supported").where(
             F.col("shape").isNotNull()), usage=cat.select("shape"), cap=shape_cap)
+        shapes = [s for s in shapes if eqn.is_native_shape(s)]
         t = tree_keys(trees, alt_col)
-        c = cat.withColumnRenamed(WB, "c_wb")
+        c = (cat.withColumn("shape_id", eqn.shape_ids(shapes, F.col("shape")))
+             .withColumnRenamed(WB, "c_wb"))
         cond = ((t[WB] == c["c_wb"]) & (t["t_estado"] == c["estado"])
                 & (t["t_umafor"] == c["clave_umafor"]) & (t["t_eco"] == c["cveecon4"])
                 & (t["t_taxon"] == c["nombrecientifico_apg_raw"]))
         joined = t.join(c, cond, "left").drop("c_wb")
         valued = eqn.evaluate(joined, shapes, overflow, diam="diam_cm", alt="alt_eval",
-                              out="__value")
+                              out="__value", shape_id="shape_id")
         matched = F.col("row_no").isNotNull()
         status = (F.when(~matched, F.lit(NO_EQUATION))
                   .when(F.col("parse_status") == MISSING_EQUATION, F.lit(MISSING_EQUATION))
