@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from xylem.plans import catalog_jobs as cj
 from xylem.plans import delivery_jobs as dj
 from xylem.plans import profile_jobs as pj
 from xylem.plans import queries as q
-from xylem.plans.reference_sql import ORACLE_SQL
+from xylem.plans.expected_sql import ORACLE_SQL
 
 QUERIES = {
     "workbook_scan": q.workbook_scan,
@@ -56,7 +56,7 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     assert_same(QUERIES[name](spark, sf001), sf001, ORACLE_SQL[name])
 
 
@@ -64,5 +64,5 @@ def test_matches_reference_sql(spark, sf001, name):
                                   "ingest_diagnostics", "current_measurements",
                                   "quarantined_measurements", "upsert_catalog_by_file",
                                   "redelivery_diff"])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(QUERIES[name](spark, odd_dir), odd_dir, ORACLE_SQL[name])

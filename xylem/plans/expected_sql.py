@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the queries whose result plain SQL can state.
+"""Expected results as DuckDB SQL, for the queries whose result plain SQL can state.
 
 Each ``*_SQL`` constant is one DuckDB query over views named after the input
 tables (``workbook_cells``, ``workbook_files``, ``tree_measurements``) and
@@ -494,7 +494,7 @@ diff AS (
   coalesce(d.n_added, 0)::BIGINT AS n_added, coalesce(d.n_removed, 0)::BIGINT AS n_removed, p.same_content
 FROM pairs p LEFT JOIN diff d USING (file_name, new_workbook_id)""")
 
-# Query name -> reference SQL.
+# Query name -> SQL stating its expected result.
 ORACLE_SQL = {
     "workbook_scan": WORKBOOK_SCAN_SQL,
     "squish_strings": SQUISHED_CELLS_SQL,
