@@ -494,6 +494,42 @@ diff AS (
   coalesce(d.n_added, 0)::BIGINT AS n_added, coalesce(d.n_removed, 0)::BIGINT AS n_removed, p.same_content
 FROM pairs p LEFT JOIN diff d USING (file_name, new_workbook_id)""")
 
+TAXON_NAME_VARIANTS_SQL = _with(CATALOG_CTES + f""",
+names AS (
+  SELECT nombrecientifico_apg_raw AS name, 1 AS c, 0 AS m FROM eqrows
+  WHERE nombrecientifico_apg_raw IS NOT NULL
+  UNION ALL
+  SELECT taxon, 0, 1 FROM tree_measurements WHERE taxon IS NOT NULL),
+per_spelling AS (SELECT name, sum(c) AS c, sum(m) AS m FROM names GROUP BY name)""",
+                                f"""SELECT lower({squish('name')}) AS taxon_folded, count(*)::BIGINT AS n_variants,
+  list_sort(list(name)) AS variants, sum(c)::BIGINT AS n_catalog_rows, sum(m)::BIGINT AS n_measurement_rows
+FROM per_spelling GROUP BY taxon_folded HAVING count(*) >= 2""")
+
+UNIT_STATE_CONFLICTS_SQL = _with(CATALOG_CTES + ",\n" + CURRENT_CTE + f""",
+pairs AS (
+  SELECT {squish('clave_umafor')} AS u, lower({squish('estado')}) AS e FROM eqrows
+  UNION ALL
+  SELECT {squish('clave_umafor')}, lower({squish('estado')}) FROM current),
+per_pair AS (SELECT u, e, count(*) AS n FROM pairs WHERE u IS NOT NULL AND e IS NOT NULL GROUP BY u, e)""",
+                                 """SELECT u AS clave_umafor, count(*)::BIGINT AS n_states, list_sort(list(e)) AS states,
+  sum(n)::BIGINT AS n_rows FROM per_pair GROUP BY u HAVING count(*) >= 2""")
+
+PRIMARY_KEY_PROBLEMS_SQL = _with(CATALOG_CTES + """,
+keyed AS (
+  SELECT 'assignment_level' AS table_name, CAST(nivel_asignacion AS VARCHAR) AS key_value
+  FROM (SELECT DISTINCT nivel_asignacion, nivel_asignacion_desc FROM catalog)
+  UNION ALL
+  SELECT 'source_reference', fuente_clave
+  FROM (SELECT DISTINCT fuente_clave, fuente_referencia FROM catalog)
+  UNION ALL
+  SELECT 'clean_levels', workbook_id || '|' || CAST(nivel_asignacion AS VARCHAR) FROM levels
+  UNION ALL
+  SELECT 'clean_references', workbook_id || '|' || fuente_clave FROM refs)""",
+                                 """SELECT table_name, key_value,
+  CASE WHEN key_value IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS problem,
+  count(*)::BIGINT AS n_rows
+FROM keyed GROUP BY table_name, key_value HAVING key_value IS NULL OR count(*) > 1""")
+
 # Query name -> SQL stating its expected result.
 ORACLE_SQL = {
     "workbook_scan": WORKBOOK_SCAN_SQL,
@@ -519,6 +555,7 @@ ORACLE_SQL = {
     "extract_level_dimension": LEVEL_DIMENSION_SQL,
     "extract_source_dimension": SOURCE_DIMENSION_SQL,
     "check_foreign_keys": FOREIGN_KEY_PROBLEMS_SQL,
+    "check_primary_keys": PRIMARY_KEY_PROBLEMS_SQL,
     "csv_staging_roundtrip": CSV_ROUNDTRIP_SQL,
     "export_catalog_parquet": EXPORTED_CATALOG_SQL,
     "source_usage_counts": SOURCE_USAGE_SQL,
@@ -527,6 +564,8 @@ ORACLE_SQL = {
     "duplicate_catalog_rows": DUPLICATE_CATALOG_ROWS_SQL,
     "lookup_key_fanout": LOOKUP_KEY_FANOUT_SQL,
     "range_anomalies": RANGE_ANOMALIES_SQL,
+    "taxon_name_variants": TAXON_NAME_VARIANTS_SQL,
+    "umafor_state_conflicts": UNIT_STATE_CONFLICTS_SQL,
     "current_measurements": CURRENT_MEASUREMENTS_SQL,
     "intake_measurements": ACCEPTED_MEASUREMENTS_SQL,
     "quarantined_measurements": QUARANTINED_MEASUREMENTS_SQL,
