@@ -18,7 +18,7 @@ from xylem.llm.corpus import read_documents
 WEIGHTS = (5, 2, 1)        # by source name in code-point order, repeating
 SHARE = 1.5                # words of the mix, as a share of all words
 MAX_REPEATS = 2.0          # a source is taken at most so many times
-BLOCK_ROWS = 50_000        # documents whose draws are spaced together
+BLOCK_ROWS = 4_000         # documents whose draws are spaced together
 STARTS = 8                 # seeded starts tried per block
 SEED = 17
 
