@@ -12,8 +12,9 @@ confirmed on the full sets.  To find the groups without comparing all members
 of a large bucket, each bucket is first compared with its most central member;
 after that, only pairs of different groups are compared.
 
-With 45 bands of 5, a pair of similarity 0.8 is missed with a probability of
-about 4 in ten million.
+With 60 bands of 7, a pair of similarity 0.8 shares no band with a probability
+below one in a million, and a pair that only has a passage in common (0.3)
+becomes a candidate with a probability of about one in a hundred.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from xylem.llm.corpus import FOLD, map_texts, read_documents, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 45, 5
+BANDS, BAND_ROWS = 60, 7
+# Most central members of its buckets that a document is compared with first.
+LEADERS = 3
 # Bands that a pair of different groups must share to be compared.
 SHARED_BANDS = 2
 
@@ -79,7 +82,7 @@ def sketch(elements: np.ndarray, bins: int) -> np.ndarray:
         np.minimum.at(out, place.ravel().astype(np.int64), value.ravel())
         first += step
     for empty in np.flatnonzero(out == np.iinfo(np.uint64).max):
-        h = mix(elements + np.uint64(bins + empty + 1) * _ODD[0]).min()
+        h = mix(elements + np.array([bins + empty + 1], dtype=np.uint64) * _ODD[0]).min()
         out[empty] = np.uint64((bins + int(empty)) << 32) | (h >> np.uint64(32))
     return out
 
@@ -169,8 +172,11 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHI
     leaders = members.join(central, "node").groupBy("key").agg(
         F.max(F.struct("central", "node", "n")).alias("leader"))
     alike = F.least("n", "m") >= similarity * F.greatest("n", "m")
-    first = (members.join(leaders.select("key", F.col("leader.node").alias("b"), F.col("leader.n").alias("m")), "key")
-             .where((F.col("node") != F.col("b")) & alike)
+    best = (members.join(leaders, "key").select("node", "n", F.col("leader.central").alias("central"),
+                                                F.col("leader.node").alias("b"), F.col("leader.n").alias("m"))
+            .where((F.col("node") != F.col("b")) & alike).groupBy("node")
+            .agg(F.slice(F.sort_array(F.collect_set(F.struct("central", "b")), asc=False), 1, LEADERS).alias("best")))
+    first = (best.select("node", F.explode("best.b").alias("b"))
              .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
     first = stored(first, "near-pairs")
     links = confirm(first, heads, docs, similarity, size)
