@@ -86,15 +86,17 @@ def following(docs: DataFrame) -> DataFrame:
 def edit_texts(docs: DataFrame) -> DataFrame:
     """Each distinct (id, text) with its edited text, partitioned by ``key``."""
     text = F.coalesce("text", F.lit(""))
-    base = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), text.alias("text"))
+    # Both joins below take the same columns by the same key, so texts are shuffled once.
+    base = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), text.alias("text"))
     chain = stored(following(base.select("key", F.length("text").alias("n_chars"))), "id-chain")
     starts = (base.select(F.col("key").alias("next_key"), "text").join(chain, "next_key")
               .groupBy("key", "next_key").agg(F.min(F.expr("left(text, half)")).alias("start")))
     half = F.floor(F.length("text") / 2).cast("int")
     same = Window.partitionBy("key", "text_hash")
-    return (base.withColumn("text_hash", F.xxhash64("text")).join(starts, "key")
+    return (base.join(starts, "key").withColumn("text_hash", F.xxhash64("text"))
+            .withColumn("doc_id", F.when(F.col("key") != NO_ID, F.col("key")))
             .withColumn("rows", F.count(F.lit(1)).over(same))
-            .withColumn("copy", F.row_number().over(same.orderBy("doc_id"))).where("copy = 1")
+            .withColumn("copy", F.row_number().over(same.orderBy("next_key"))).where("copy = 1")
             .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                                            F.substring("start", F.lit(1), half)))
             .select("doc_id", "key", "next_key", "text_hash", "rows", "text", "edited"))
