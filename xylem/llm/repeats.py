@@ -224,6 +224,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     settled = settled.unionByName(settle_large_groups(large.dropDuplicates(["seed", "whole"]), length))
     whole = kinds.where("n > 1").select("seed", "whole", F.lit(0).cast("long").alias("low"), F.col("span").alias("high"))
     found = whole.unionByName(settled).groupBy("seed", "whole").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    # Stored, so that the join below can split a stretch that very many texts share.
+    found = stored(found, "repeated-stretches")
     return (samples.join(found, ["seed", "whole"]).groupBy("doc_id", "mark")
             .agg(F.sort_array(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("a"),
                                                      (F.col("start") + F.col("high") + length).alias("b")))).alias("ranges")))
