@@ -23,7 +23,9 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FOLD = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 
 # Texts handed to Python code at a time hold about this many characters.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 2_000_000
+# Most rows that Spark sends to a Python worker at a time, unless the session sets its own.
+BATCH_ROWS = 500
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make the session ready for Python code over texts: the package and small batches."""
+    ship_package(spark)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(rows) == "10000":
+        spark.conf.set(rows, str(BATCH_ROWS))
+
+
 def slices(batch: pa.RecordBatch, column: str = "text"):
     """Consecutive parts of an Arrow batch that hold a bounded amount of text each."""
     held, start = 0, 0
@@ -67,7 +77,7 @@ def map_texts(docs: DataFrame, columns: list, make: Callable[[], Callable[[dict]
     input lists to a dict of output lists or arrays; ``schema`` is the DDL of
     the output.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     out = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):

@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xylem.llm.corpus import map_texts, read_documents, slices
-from xylem.session import ship_package
+from xylem.llm.corpus import map_texts, prepare, read_documents, slices
 
 DIMENSIONS = 4096
 SYMBOLS = 64               # 0: a gap between words; 1-26: a-z; the rest: other letters, hashed
@@ -167,7 +166,7 @@ def keep_known_languages(docs: DataFrame, least: float = LEAST_SCORE) -> DataFra
     """
     labelled = docs.where(~held_out(F.col("doc_id"))).select("text", "lang")
     shared = docs.sparkSession.sparkContext.broadcast(fit_languages(labelled))
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def run(batches):
         table, model = symbol_table(), shared.value

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from xylem.llm.corpus import read_documents, slices
+from xylem.llm.corpus import prepare, read_documents, slices
 from xylem.llm.tokens import TextEncoder, read_definition
-from xylem.session import ship_package
 
 WINDOW = 2048
 END_ID = 1                 # follows every document
@@ -118,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     """
     definition = tokenizer or read_definition()
     schema = PLACES + (", ids array<int>" if with_ids else "")
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     out = to_arrow_schema(StructType.fromDDL(schema))
     end = END_ID.to_bytes(4, "little")
 

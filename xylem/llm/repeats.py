@@ -26,9 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xylem.llm.corpus import map_texts, read_documents, stored
+from xylem.llm.corpus import map_texts, prepare, read_documents, stored
 from xylem.llm.near_dedup import mix
-from xylem.session import ship_package
 
 LENGTH = 400
 SEED = 32
@@ -147,7 +146,7 @@ def settle_groups(data: DataFrame, length: int = LENGTH) -> DataFrame:
     ``data`` (seed, whole, data) is partitioned and sorted by seed and whole, so
     a group is complete when the next seed begins.
     """
-    ship_package(data.sparkSession)
+    prepare(data.sparkSession)
 
     def run(batches):
         hashes = RollingHash()
@@ -187,7 +186,7 @@ def settle_groups(data: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def settle_large_groups(data: DataFrame, length: int = LENGTH) -> DataFrame:
     """The same for groups of any size: every string is a row of its own."""
-    ship_package(data.sparkSession)
+    prepare(data.sparkSession)
 
     def run(batches):
         hashes = RollingHash()
