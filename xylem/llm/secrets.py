@@ -33,6 +33,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Least log-likelihood ratio, in nats in all and per character.
 MIN_RATIO = 12.0
 MIN_RATIO_PER_CHAR = 0.35
+# Weight of the overall character frequencies, in transitions, after each character.
+PRIOR = 20.0
 # Documents whose identifiers the ordinary model is fitted on, and made random strings.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_RANDOM = 4_000
@@ -56,15 +58,25 @@ def random_strings(n: int = SAMPLE_RANDOM, seed: int = 5) -> list[str]:
     return ["".join(rng.choices(sets[i % len(sets)], k=rng.randint(20, 64))) for i in range(n)]
 
 
-def fit_ratio(random_counts: Counter, ordinary_counts: Counter) -> dict[tuple[str, str], float]:
-    """Log-likelihood ratio of every transition, with add-one smoothing."""
-    table = {}
+def _log_model(counts: Counter) -> dict[tuple[str, str], float]:
+    """Log probability of each character after another; rare contexts fall back on frequencies."""
+    single = Counter()
+    for (_, b), n in counts.items():
+        single[b] += n
+    total = sum(single[b] for b in ALPHABET) + len(ALPHABET)
+    model = {}
     for a in "^" + ALPHABET:
-        totals = [sum(c[a, b] for b in ALPHABET) + len(ALPHABET) for c in (random_counts, ordinary_counts)]
+        seen = sum(counts[a, b] for b in ALPHABET)
         for b in ALPHABET:
-            table[a, b] = (math.log((random_counts[a, b] + 1) / totals[0])
-                           - math.log((ordinary_counts[a, b] + 1) / totals[1]))
-    return table
+            share = (single[b] + 1) / total
+            model[a, b] = math.log((counts[a, b] + PRIOR * share) / (seen + PRIOR))
+    return model
+
+
+def fit_ratio(random_counts: Counter, ordinary_counts: Counter) -> dict[tuple[str, str], float]:
+    """Log-likelihood ratio of every transition: random strings against ordinary ones."""
+    random_model, ordinary_model = _log_model(random_counts), _log_model(ordinary_counts)
+    return {pair: random_model[pair] - ordinary_model[pair] for pair in random_model}
 
 
 def ordinary_transitions(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Counter:
