@@ -295,7 +295,9 @@ def _np_eval(node, coef, diam, alt):
             return np.where(x >= 0, np.sqrt(np.where(x >= 0, x, 0.0)), np.nan)
         if name == "abs":
             return np.abs(x)
-        return _np_finite(np.power(x, args[1]))
+        # A power of an undefined value is undefined, also where NumPy gives 1.
+        undefined = np.isnan(x) | np.isnan(args[1])
+        return np.where(undefined, np.nan, _np_finite(np.power(x, args[1])))
     raise ValueError("unsupported node")
 
 

@@ -89,7 +89,8 @@ def extract_source_dimension(fact: DataFrame) -> DataFrame:
 def build_metadata(fact: DataFrame, csv_path: str, built_at: str | None = None) -> DataFrame:
     """The three db_meta rows: build time (UTC), input location, fact row count."""
     ts = (F.lit(built_at) if built_at is not None
-          else F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss"))
+          else F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                               "yyyy-MM-dd HH:mm:ss"))
     n = fact.agg(F.count(F.lit(1)).cast("string").alias("n"))
     rows = F.array(
         F.struct(F.lit("built_at").alias("key"), ts.alias("value")),

@@ -131,7 +131,7 @@ def duplicate_measurement_report(rows: DataFrame) -> DataFrame:
 def late_measurements_report(current: DataFrame, late_days: int = 30) -> DataFrame:
     """Per UTC month of measurement: records, late arrivals and the longest delay."""
     delay = F.unix_micros("received_at") - F.unix_micros("measured_at")
-    return (current.groupBy(F.date_format("measured_at", "yyyy-MM").alias("month")).agg(
+    return (current.groupBy(F.date_format(F.to_utc_timestamp("measured_at", F.current_timezone()), "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(delay > F.lit(late_days * DAY_MICROS)).alias("n_late"),
         F.max(F.floor(delay / F.lit(DAY_MICROS))).cast("bigint").alias("max_delay_days")))

@@ -39,6 +39,8 @@ def build_catalog_tables(spark: SparkSession, csv_path: str, out_dir: str,
     paths = {name: f"{out_dir}/{name}" for name in
              (cat.FACT_TABLE, cat.LEVEL_TABLE, cat.SOURCE_TABLE, cat.META_TABLE)}
     paths["key_problems"] = f"{out_dir}/key_problems"
+    # An earlier build in this folder is incomplete from here on: its metadata is emptied first.
+    spark.createDataFrame([], "key string, value string").write.mode("overwrite").parquet(paths[cat.META_TABLE])
     cat.write_clustered(fact, paths[cat.FACT_TABLE])
     published = spark.read.parquet(paths[cat.FACT_TABLE])
     levels_dim = cat.extract_level_dimension(published)

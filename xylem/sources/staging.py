@@ -54,6 +54,10 @@ class MissingColumnsError(ValueError):
         super().__init__("staged table lacks required columns: " + ", ".join(self.missing))
 
 
+# A plain or exponent number, as Spark itself writes them.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def write_staged_csv(df: DataFrame, path: str) -> None:
     """Write the clean table as staged CSV, replacing any previous copy."""
     (df.write.mode("overwrite").options(**CSV_OPTIONS)
@@ -80,6 +84,11 @@ def conform_schema(raw: DataFrame) -> DataFrame:
     missing = [c for c in LINEAGE_COLUMNS + REQUIRED_COLUMNS if c not in present]
     if missing:
         raise MissingColumnsError(missing)
+    def number(c):
+        # Spark's cast also reads suffixes such as 5d, which are no numbers here.
+        text = F.trim(c.cast("string"))
+        return F.when(text.rlike(NUMBER), text)
+
     cols = []
     for field in CATALOG_SCHEMA.fields:
         if field.name == "ecuacion_numpy" and field.name not in present:
@@ -90,7 +99,7 @@ def conform_schema(raw: DataFrame) -> DataFrame:
             cols.append(c.cast("string").alias(field.name))
         elif isinstance(field.dataType, T.IntegerType):
             # Through double, so '2.7' truncates to 2 instead of failing.
-            cols.append(c.cast("string").try_cast("double").try_cast("int").alias(field.name))
+            cols.append(number(c).try_cast("double").try_cast("int").alias(field.name))
         else:
-            cols.append(c.cast("string").try_cast(field.dataType).alias(field.name))
+            cols.append(number(c).try_cast(field.dataType).alias(field.name))
     return raw.select(*cols)
