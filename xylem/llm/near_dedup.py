@@ -10,7 +10,12 @@ concentration of independent samples.
 Documents that agree in a whole band of coordinates are candidates.  Links are
 confirmed on the full sets.  To find the groups without comparing all members
 of a large bucket, each bucket is first compared with its most central member;
-after that, only pairs of different groups are compared.
+after that, only pairs of different groups are compared.  Most members of a
+crowd of variants have a central member in common, their guide.  Those are
+joined by what sets them apart from it: where ``x`` is not linked with the
+guide, ``x`` and ``y`` can only be linked if they share enough of their
+differences, so prefix filtering on the differences finds every link without
+listing the pairs that are just below the threshold.
 
 With 60 bands of 7, a pair of similarity 0.8 shares no band with a probability
 below one in a million, and a pair that only has a passage in common (0.3)
@@ -36,6 +41,8 @@ BANDS, BAND_ROWS = 60, 7
 LEADERS = 3
 # Bands that a pair of different groups must share to be compared.
 SHARED_BANDS = 2
+# Least similarity of a document to its guide for pairs to be found by their differences.
+RELATED = 0.4
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
@@ -111,16 +118,16 @@ def sketch_documents(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
                      "doc_id long, mark long, n_shingles long, node long, bands array<long>")
 
 
-def confirm(pairs: DataFrame, heads: DataFrame, docs: DataFrame, similarity: float,
-            size: int = SHINGLE_WORDS) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have at least the given similarity.
+def compare(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, judge, schema: str) -> DataFrame:
+    """Run ``judge`` on the full shingle sets of every pair (a, b).
 
+    It returns the values of ``schema`` after a and b, or None for no row.
     ``heads`` names one document per node, whose text is read again.
     """
-    least = round(100 * similarity)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(heads, "node")
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
              .join(wanted.select("node", "doc_id", "mark"), ["doc_id", "mark"]).select("node", "text"))
+    names = [part.split()[0] for part in schema.split(", ")]
 
     def make():
         held: dict[int, np.ndarray] = {}
@@ -133,19 +140,76 @@ def confirm(pairs: DataFrame, heads: DataFrame, docs: DataFrame, similarity: flo
             return held[node]
 
         def work(rows):
-            out = {"a": [], "b": []}
+            out: list[tuple] = []
             for a, b, text, other in zip(rows["a"], rows["b"], rows["text"], rows["other"]):
-                left, right = of(a, text), of(b, other)
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                if 100 * both >= least * (len(left) + len(right) - both):
-                    out["a"].append(a)
-                    out["b"].append(b)
-            return out
+                found = judge(of(a, text), of(b, other))
+                if found is not None:
+                    out.append((a, b, *found))
+            return {name: [row[i] for row in out] for i, name in enumerate(names)}
         return work
 
     joined = (pairs.join(texts.withColumnRenamed("node", "a"), "a")
               .join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"))
-    return stored(map_texts(joined, ["a", "b", "text", "other"], make, "a long, b long").distinct(), "near-links")
+    return map_texts(joined, ["a", "b", "text", "other"], make, schema)
+
+
+def linked(both: int, n: int, m: int, similarity: float) -> bool:
+    """Whether sets of n and m elements with ``both`` in common are similar enough."""
+    return 100 * both >= round(100 * similarity) * (n + m - both)
+
+
+def confirm(pairs: DataFrame, heads: DataFrame, docs: DataFrame, similarity: float,
+            size: int = SHINGLE_WORDS) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets have at least the given similarity."""
+    def judge(left, right):
+        both = len(np.intersect1d(left, right, assume_unique=True))
+        return () if linked(both, len(left), len(right), similarity) else None
+
+    return stored(compare(pairs, heads, docs, size, judge, "a long, b long").distinct(), "near-links")
+
+
+def differences(own: np.ndarray, guide: np.ndarray, similarity: float) -> tuple | None:
+    """What sets a shingle set apart from its guide, as far as a link can depend on it.
+
+    Returns the size of the set, the number of differing shingles, whether the
+    two are linked, how many differences count towards a partner that is not
+    linked with the guide, and the first differences: added shingles before
+    missing ones.  None if the two have little in common.
+
+    Two sets differ in what only one of their differences holds.  With ``d``
+    and ``e`` differences, a link between sets of ``n`` and ``m`` elements
+    needs ``(d + e - r * (n + m)) / 2`` common ones, where r is
+    (1 - similarity) / (1 + similarity); so the first common one lies early.
+    """
+    added = np.setdiff1d(own, guide, assume_unique=True)
+    both, n, m = len(own) - len(added), len(own), len(guide)
+    if both < RELATED * (n + m - both):
+        return None
+    apart = np.concatenate((added, np.setdiff1d(guide, own, assume_unique=True)))
+    d, near = len(apart), linked(both, n, m, similarity)
+    short = min(d, max(0, math.floor((d - (1 - similarity) / (1 + similarity) * (m - n)) / 2 + 1e-6) + 1))
+    long = min(d, math.floor(n * (1 - similarity) / similarity + 1e-6) + 1)
+    return n, d, near, short, apart[:short if near else max(short, long)].astype(np.int64)
+
+
+def guided_pairs(apart: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different groups with one guide whose differences allow a link.
+
+    ``apart`` has the columns a (node), b (guide) and those of ``differences``.
+    """
+    ratio = (1 - similarity) / (1 + similarity)
+    rows = (apart.join(roots.withColumnRenamed("node", "a"), "a", "left")
+            .select("b", F.col("a").alias("node"), F.coalesce("root", "a").alias("root"), "n", "d", "near", "short",
+                    F.posexplode("first").alias("place", "shingle")))
+    left = rows.where("not near")
+    right = rows.where("place < short").select(
+        "b", "shingle", *[F.col(c).alias(f"{c}_2") for c in ("node", "root", "n", "d", "place")])
+    enough = (2 * F.least(F.col("d") - F.col("place"), F.col("d_2") - F.col("place_2"))
+              >= F.col("d") + F.col("d_2") - F.lit(ratio) * (F.col("n") + F.col("n_2")) - F.lit(1e-6))
+    return (left.join(right, ["b", "shingle"])
+            .where((F.col("root") != F.col("root_2")) & enough
+                   & (F.least("n", "n_2") >= similarity * F.greatest("n", "n_2")))
+            .select(F.greatest("node", "node_2").alias("a"), F.least("node", "node_2").alias("b")).distinct())
 
 
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -181,16 +245,32 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHI
     first = stored(first, "near-pairs")
     links = confirm(first, heads, docs, similarity, size)
 
-    # Then pairs of different groups that share enough bands.
+    # Then pairs of different groups: those with one guide by their differences from it.
     roots = connected_components(links)
+    guides = best.select(F.col("node").alias("a"), F.col("best")[0]["b"].alias("b"))
+    split = (guides.join(roots.select(F.col("node").alias("a"), F.col("root").alias("own")), "a", "left")
+             .join(roots.select(F.col("node").alias("b"), F.col("root").alias("other")), "b", "left")
+             .where(F.coalesce("own", "a") != F.coalesce("other", "b")).select("b").distinct())
+    guided = stored(guides.join(split, "b").select("a", "b"), "near-guides")
+    apart = stored(compare(guided, heads, docs, size, lambda own, guide: differences(own, guide, similarity),
+                           "a long, b long, n long, d long, near boolean, short long, first array<long>"),
+                   "near-differences")
+    second = guided_pairs(apart, roots, similarity)
+
+    # Other pairs by the number of bands that they share.
     placed = stored(members.join(roots, "node", "left")
-                    .select("key", "node", "n", F.coalesce("root", "node").alias("root")), "near-placed")
+                    .join(apart.select(F.col("a").alias("node"), F.col("b").alias("guide")), "node", "left")
+                    .select("key", "node", "n", F.coalesce("root", "node").alias("root"), "guide"), "near-placed")
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     left = placed.join(mixed.select("key"), "key")
-    right = left.select("key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
-    second = (left.join(right, "key").where((F.col("root") != F.col("other")) & (F.col("node") > F.col("b")) & alike)
+    right = left.select("key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"),
+                        F.col("guide").alias("other_guide"))
+    apart_guides = F.coalesce(F.col("guide") != F.col("other_guide"), F.lit(True))
+    banded = (left.join(right, "key")
+              .where((F.col("root") != F.col("other")) & (F.col("node") > F.col("b")) & alike & apart_guides)
               .groupBy(F.col("node").alias("a"), "b").agg(F.count(F.lit(1)).alias("shared"))
-              .where(F.col("shared") >= SHARED_BANDS).select("a", "b").join(first, ["a", "b"], "left_anti"))
+              .where(F.col("shared") >= SHARED_BANDS).select("a", "b"))
+    second = second.unionByName(banded).join(first, ["a", "b"], "left_anti")
     second = stored(second, "near-pairs")
     if not second.isEmpty():
         links = links.unionByName(confirm(second, heads, docs, similarity, size))
