@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +171,17 @@ def test_native_plan_has_no_python(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert out.collect()[0]["v"] == 4.0
+
+
+def test_only_the_stated_grammar_is_supported():
+    for text in ("exp(diam,)", "pow(diam,2,)", "(exp)(diam)", "exp(diam)(alt)"):
+        assert not eqn.is_supported_equation(text)
+    assert eqn.is_supported_equation("exp ( (diam) ) * (alt)")
+
+
+def test_an_equation_of_thousands_of_terms_evaluates():
+    text = "+".join(["1*diam"] * 3000)
+    assert eqn.is_supported_equation(text)
+    shape = text.replace("1", "#")
+    got = eqn.evaluate_batch(pd.Series([shape]), pd.Series([[1.0] * 3000]), pd.Series([2.0]), pd.Series([1.0]))
+    assert got[0] == 6000.0

@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import ast
 import re
+import sys
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -50,6 +52,22 @@ _PREFIX = "__k"
 
 _INF = float("inf")
 
+# Python accepts a closing comma and a call of anything in brackets; equations do not.
+_NOT_IN_GRAMMAR = re.compile(r", *\)|\) *\(")
+# Nested calls allowed while a syntax tree is walked: a sum nests once per term.
+_DEPTH = 100_000
+
+
+@contextmanager
+def deep_trees():
+    """Let recursive functions walk the tree of an equation with thousands of terms."""
+    before = sys.getrecursionlimit()
+    sys.setrecursionlimit(max(before, _DEPTH))
+    try:
+        yield
+    finally:
+        sys.setrecursionlimit(before)
+
 
 def equation_shape(c) -> Column:
     """The equation text with each numeric literal replaced by ``#``."""
@@ -57,6 +75,12 @@ def equation_shape(c) -> Column:
     return F.regexp_replace(c, NUMERIC_LITERAL, SHAPE_PLACEHOLDER)
 
 
+def canonical_shape(c) -> Column:
+    """A supported shape without spaces and with one name per function, to evaluate like shapes together."""
+    c = F.regexp_replace(c, " ", "")
+    return F.regexp_replace(F.regexp_replace(c, r"\bpotencia\b", "pow"), r"\braiz\b", "sqrt")
+
+
 def equation_coefficients(c) -> Column:
     """The numeric literals of the equation, left to right, as doubles."""
     c = F.col(c) if isinstance(c, str) else c
@@ -69,7 +93,7 @@ def equation_coefficients(c) -> Column:
 # ---------------------------------------------------------------------------
 
 def _placeholder_text(shape: str) -> str | None:
-    if shape is None or not _ALLOWED_CHARS.match(shape) or _PREFIX in shape:
+    if shape is None or not _ALLOWED_CHARS.match(shape) or _PREFIX in shape or _NOT_IN_GRAMMAR.search(shape):
         return None
     parts = shape.split(SHAPE_PLACEHOLDER)
     out = [parts[0]]
@@ -103,6 +127,7 @@ def _check(node, n_coef: int) -> bool:
 
 
 @lru_cache(maxsize=4096)
+@deep_trees()
 def parse_shape(shape: str):
     """The syntax tree of a supported shape, or None when it is unsupported."""
     text = _placeholder_text(shape)
@@ -177,6 +202,7 @@ def expanded_size(node) -> int:
     return 1 + sum(args)
 
 
+@deep_trees()
 def is_native_shape(shape: str) -> bool:
     """Whether a shape is supported and small enough to compile natively."""
     tree = parse_shape(shape)
@@ -301,6 +327,7 @@ def _np_eval(node, coef, diam, alt):
     raise ValueError("unsupported node")
 
 
+@deep_trees()
 def evaluate_batch(shapes: pd.Series, coefs: pd.Series, diam: pd.Series,
                    alt: pd.Series) -> pd.Series:
     """Evaluate a batch of rows, vectorised per distinct shape within the batch."""
@@ -355,6 +382,7 @@ def equation_info(equations: DataFrame, column: str = "ecuacion_normalizada") ->
         (F.col("supported") & ~literal_hash).alias("supported"))
 
 
+@deep_trees()
 def plan_shapes(info: DataFrame, usage: DataFrame | None = None,
                 cap: int = DEFAULT_SHAPE_CAP) -> tuple[list[str], bool]:
     """The supported shapes to compile natively, and whether more exist.

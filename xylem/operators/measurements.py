@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from xylem.functions.text import squish
+from xylem.sources.versions import publish, read_current
 
 MEASUREMENT_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
@@ -137,13 +138,18 @@ def late_measurements_report(current: DataFrame, late_days: int = 30) -> DataFra
         F.max(F.floor(delay / F.lit(DAY_MICROS))).cast("bigint").alias("max_delay_days")))
 
 
-def write_intake(current: DataFrame, out_dir: str) -> dict:
-    """Write the accepted and quarantine tables of an intake run."""
-    paths = {"accepted": f"{out_dir}/accepted", "quarantine": f"{out_dir}/quarantine"}
-    staged = with_reasons(current)
-    staged.where(F.size("reasons") == 0).select(*MEASUREMENT_COLUMNS) \
-        .write.mode("overwrite").parquet(paths["accepted"])
-    staged.where(F.size("reasons") > 0) \
-        .select("record_id", "plot_id", "tree_no", "received_at", "reasons") \
-        .write.mode("overwrite").parquet(paths["quarantine"])
-    return paths
+def store_current(incoming: DataFrame, path: str) -> DataFrame:
+    """Merge measurement rows into the stored current table at ``path`` and return it."""
+    stored = read_current(incoming.sparkSession, path, MEASUREMENT_SCHEMA)
+    return publish(merge_current(stored, incoming), path)
+
+
+def store_intake(incoming: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Merge measurement rows into the tables of ``out_dir``; return the accepted and quarantined ones.
+
+    Both follow from the merged ``current`` table, so a correction moves its
+    record from one to the other.
+    """
+    current = store_current(incoming, f"{out_dir}/current")
+    return (publish(accepted_measurements(current), f"{out_dir}/accepted"),
+            publish(quarantined_measurements(current), f"{out_dir}/quarantine"))

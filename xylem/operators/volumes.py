@@ -69,7 +69,7 @@ class Evaluation:
 
     def __init__(self, trees: DataFrame, catalog: DataFrame, alt_col: str = "alt_m",
                  shape_cap: int = eqn.DEFAULT_SHAPE_CAP, materialize: bool = True):
-        cat = prepared_catalog(catalog)
+        cat = prepared_catalog(catalog).withColumn("shape", eqn.canonical_shape("shape"))
         if materialize:
             # The catalog side is small next to the trees; checkpointing it
             # computes the ingest once for the shape plan and the join.

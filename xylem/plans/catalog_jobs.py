@@ -73,12 +73,16 @@ def _empty_lookup(spark: SparkSession, key_ddl: str) -> DataFrame:
 
 
 def export_parquet_copies(spark: SparkSession, csv_path: str, out_dir: str) -> dict:
-    """Write Snappy and ZSTD Parquet copies of the staged CSV; return their paths."""
+    """Write Snappy and ZSTD Parquet copies of the staged CSV; return their paths.
+
+    The bytes of the CSV and of each copy are written to ``sizes`` beside them.
+    """
     staged = read_staged_csv(spark, csv_path)
     paths = {}
     for name, codec in PARQUET_CODECS.items():
         paths[name] = f"{out_dir}/{name}"
         staged.write.mode("overwrite").option("compression", codec).parquet(paths[name])
+    cat.storage_footprint(spark, {"csv": csv_path, **paths}).write.mode("overwrite").parquet(f"{out_dir}/sizes")
     return paths
 
 

@@ -9,6 +9,7 @@ from xylem.operators import deliveries as dv
 from xylem.plans.ingest import CatalogIngest
 from xylem.session import new_output_dir
 from xylem.sources import tables
+from xylem.sources.versions import publish, read_current
 
 
 class DeliveryView:
@@ -23,24 +24,27 @@ class DeliveryView:
         return dv.current_deliveries(self.log, as_of)
 
 
-def upsert_catalog_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog rows of the delivery in force for each file name."""
-    view = DeliveryView(spark, data_dir)
-    return dv.upsert_catalog_by_file(view.ingest.catalog, view.current())
+def publish_by_file(catalog_by_file: DataFrame, in_force: DataFrame, problems: DataFrame,
+                    out_dir: str) -> DataFrame:
+    """Merge catalog rows into the published catalog of ``out_dir`` and return it.
 
+    All rows of the file names in ``in_force`` are replaced; those of other
+    files stay.  Layout problems of rejected deliveries go to their own table.
+    """
+    path, names = f"{out_dir}/catalog_by_file", catalog_by_file.columns
+    stored = read_current(catalog_by_file.sparkSession, path, catalog_by_file.schema)
+    others = stored.join(in_force.select("file_name").distinct(), "file_name", "left_anti")
+    published = publish(others.select(*names).unionByName(catalog_by_file), path)
+    publish(problems, f"{out_dir}/rejected")
+    return published
 
-def publish_by_file(spark: SparkSession, catalog_by_file: DataFrame, problems: DataFrame,
-                    table_path: str, problems_path: str) -> None:
-    """Merge catalog rows into a table partitioned by file name.
 
-    Dynamic partition overwrite replaces exactly the partitions (file names)
-    present in ``catalog_by_file`` and leaves every other file's rows alone;
-    layout problems of rejected deliveries are appended to their own table.
-    """
-    (catalog_by_file.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(table_path))
-    problems.write.mode("append").parquet(problems_path)
+def upsert_catalog_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published catalog: rows of the delivery in force for each file name."""
+    view = DeliveryView(spark, data_dir)
+    current = view.current()
+    return publish_by_file(dv.upsert_catalog_by_file(view.ingest.catalog, current), current,
+                           view.ingest.problems, new_output_dir(spark, "published"))
 
 
 def catalog_snapshot_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -61,13 +65,3 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     view = DeliveryView(spark, data_dir)
     pairs = dv.consecutive_valid_pairs(view.log)
     return dv.redelivery_diff(view.ingest.equation_rows, pairs)
-
-
-def run_publish_by_file(spark: SparkSession, data_dir: str) -> dict:
-    """Publish the in-force catalog per file into a fresh folder; returns the paths."""
-    view = DeliveryView(spark, data_dir)
-    out = new_output_dir(spark, "publish_by_file")
-    paths = {"catalog": f"{out}/catalog_by_file", "problems": f"{out}/rejected"}
-    publish_by_file(spark, dv.upsert_catalog_by_file(view.ingest.catalog, view.current()),
-                    view.ingest.problems, paths["catalog"], paths["problems"])
-    return paths

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from xylem.functions.text import parse_level, squish
 from xylem.operators import clean, measurements as ms, volumes as vol
-from xylem.plans.ingest import CatalogIngest
+from xylem.plans.ingest import CatalogIngest, run_ingest
+from xylem.session import new_output_dir
 from xylem.sources import tables
 from xylem.sources.cells import sheet_table as _sheet_table
+from xylem.sources.staging import read_staged_csv
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> CatalogIngest:
@@ -126,8 +128,13 @@ def ingest_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All delivered workbooks as one clean equation catalog."""
-    return _ingest(spark, data_dir).catalog
+    """All delivered workbooks as one clean equation catalog.
+
+    Writes the staged CSV, the problems of rejected workbooks and the
+    diagnostics, and returns the CSV read back.
+    """
+    paths = run_ingest(spark, tables.cells(spark, data_dir), new_output_dir(spark, "ingest"))
+    return read_staged_csv(spark, paths["csv"])
 
 
 def usable_equations_by_state_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +154,14 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every measurement record."""
-    return _current(spark, data_dir)
+    """The current version of every measurement record, merged into a stored table."""
+    return ms.store_current(tables.measurements(spark, data_dir), new_output_dir(spark, "current"))
 
 
 def intake_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current records that pass intake validation."""
-    return ms.accepted_measurements(_current(spark, data_dir))
+    """Current records that pass intake validation, stored beside those in quarantine."""
+    accepted, _ = ms.store_intake(tables.measurements(spark, data_dir), new_output_dir(spark, "intake"))
+    return accepted
 
 
 def quarantined_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,4 +251,4 @@ def approx_diameter_quantiles_by_equation(spark: SparkSession, data_dir: str) ->
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "parse_level", "squish", "clean", "ms", "vol",
-    "CatalogIngest", "tables", "annotations")]
+    "CatalogIngest", "run_ingest", "new_output_dir", "read_staged_csv", "tables", "annotations")]

@@ -41,7 +41,6 @@ REQUIRED_COLUMNS = (
     "ecuacion_normalizada", "dbh_min_cm", "dbh_max_cm", "alt_min_m", "alt_max_m",
     "parse_status", "parse_notes", "nivel_asignacion_desc", "fuente_referencia",
 )
-LINEAGE_COLUMNS = ("workbook_id", "row_no")
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -79,9 +78,17 @@ def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def conform_schema(raw: DataFrame) -> DataFrame:
-    """Check the required columns and cast by name to the catalog schema."""
+    """Check the required columns and cast by name to the catalog schema.
+
+    Rows of a file without lineage columns count as one workbook named
+    ``staged``, numbered in file order (with gaps between its parts).
+    """
+    if "workbook_id" not in raw.columns:
+        raw = raw.withColumn("workbook_id", F.lit("staged"))
+    if "row_no" not in raw.columns:
+        raw = raw.withColumn("row_no", F.monotonically_increasing_id() + 1)
     present = set(raw.columns)
-    missing = [c for c in LINEAGE_COLUMNS + REQUIRED_COLUMNS if c not in present]
+    missing = [c for c in REQUIRED_COLUMNS if c not in present]
     if missing:
         raise MissingColumnsError(missing)
     def number(c):
