@@ -50,6 +50,26 @@ def test_near_groups_equal_brute_force(documents):
     assert {d: got[d] for d in sets} == group
 
 
+def test_a_crowd_of_variants_is_grouped_like_brute_force(documents):
+    rng, rows = random.Random(8), []
+    for i in range(160):             # words dropped from or added to one text or an earlier variant
+        words = (rows[rng.randrange(i)][1] if i % 5 == 4 else BASE).split()
+        for _ in range(i % 9 * 2):
+            at = rng.randrange(len(words))
+            words[at:at + 1] = [] if rng.random() < 0.5 else [words[at], f"n{rng.randrange(10_000)}"]
+        rows.append((i, " ".join(words)))
+    sets = [near_dedup.shingles(t) for _, t in rows]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            if near_dedup.linked(both, len(sets[a]), len(sets[b]), 0.8) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    got = {r.doc_id: r.component_id for r in near_dedup.near_groups(documents(rows)).collect()}
+    assert [got[i] for i in range(len(rows))] == group and len(set(group)) > 1
+
+
 def test_repeats_equal_brute_force(documents):
     rows = [(1, prose(5, 60) + BASE), (2, prose(6, 60) + BASE[100:900] + prose(7, 40)), (3, "x" * 450), (4, None), (5, BASE)]
     texts = {d: (t or "").encode() for d, t in rows}
