@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from cells_builder import cell_frame, workbook
 from xylem.operators import measurements as ms
 from xylem.operators import volumes as vol
 from xylem.plans.ingest import CatalogIngest
 from xylem.session import new_output_dir
-from xylem.streaming.jobs import MeasurementStream
+from xylem.sources import versions
+from xylem.streaming import jobs
+from xylem.streaming.jobs import MeasurementStream, WorkbookStream
 
 
 def _t(day, hour=0):
@@ -50,7 +54,7 @@ def test_stream_matches_batch_after_restart(spark):
     catalog = CatalogIngest(cell_frame(spark, workbook("w", [
         ["Durango", "0101", "13.2.1.1", "Pinus durangensis", "1", "E1", "0.0001*Diam*Diam*Alt",
          "F1", "5-50", "2-40"]]))).catalog
-    job = MeasurementStream(spark, f"{out}/tables", n_buckets=4, catalog=catalog)
+    job = MeasurementStream(spark, f"{out}/tables", catalog=catalog, max_additions=2)
     ckpt = f"{out}/checkpoint"
 
     def run():
@@ -83,3 +87,35 @@ def test_stream_matches_batch_after_restart(spark):
         [(r["estado"], r["taxon"], r["n_trees"]) for r in want_totals]
     for g, w in zip(got_totals, want_totals):
         assert abs(g["total_volume_m3"] - w["total_volume_m3"]) < 1e-9
+
+
+def test_a_batch_that_dies_and_is_replayed_changes_nothing_else(spark, monkeypatch):
+    row = ["Durango", "0101", "13.2.1.1", "Pinus durangensis", "1", "E1", "0.0001*Diam*Diam*Alt", "F1", "5-50", "2-40"]
+    cells = cell_frame(spark, workbook("w1", [row]) + workbook("w2", [row, row]) + workbook("w3", [row], level_rows=False))
+    job = WorkbookStream(spark, cells, new_output_dir(spark, "test-deliveries"), max_additions=2)
+
+    def log(*lines):
+        return spark.createDataFrame([(w, f, _t(day), w) for w, f, day in lines],
+                                     "workbook_id string, file_name string, received_at timestamp, content_sha256 string")
+
+    def rows():
+        return sorted((r.file_name, r.workbook_id, r.row_no) for r in job.published().collect())
+
+    job.process_batch(log(("w1", "a", 1)), 0)
+    assert rows() == [("a", "w1", 3)]
+
+    def die(added, path):
+        if path.endswith("registry"):
+            raise RuntimeError("stopped halfway")
+        return versions.add(added, path)
+
+    second = log(("w2", "a", 2), ("w3", "a", 3), ("w1", "a", 1))
+    monkeypatch.setattr(jobs, "add", die)
+    with pytest.raises(RuntimeError, match="stopped halfway"):
+        job.process_batch(second, 1)
+    assert rows() == [("a", "w1", 3)] and job.rejected().isEmpty()
+    monkeypatch.undo()
+    for _ in range(2):
+        job.process_batch(second, 1)
+        assert rows() == [("a", "w2", 3), ("a", "w2", 4)]
+        assert {r.workbook_id for r in job.rejected().collect()} == {"w3"}

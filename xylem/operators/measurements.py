@@ -64,9 +64,12 @@ def version_order() -> F.Column:
     )
 
 
-def current_measurements(rows: DataFrame) -> DataFrame:
-    """One row per record_id: its current version, values as stored."""
-    payload = F.struct(*[F.col(c) for c in MEASUREMENT_COLUMNS])
+def current_measurements(rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record_id: its current version, values as stored.
+
+    ``also`` names further columns to keep; they must follow from the others.
+    """
+    payload = F.struct(*[F.col(c) for c in (*MEASUREMENT_COLUMNS, *also)])
     return (rows.groupBy("record_id")
             .agg(F.min_by(payload, version_order()).alias("v"))
             .select("v.*"))

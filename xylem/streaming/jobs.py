@@ -2,23 +2,24 @@
 
 Both jobs are Structured Streaming queries whose sink is ``foreachBatch``.
 Stream progress lives in the query's checkpoint location, so a restart
-resumes after the last committed batch; every table update of a batch is
-idempotent, so a batch replayed after a failure leaves the same state.  No
-watermark is used: a record is never dropped for lateness, because the
-version rule (latest ``received_at`` wins) does not depend on arrival order.
-
-* :class:`MeasurementStream` keeps the current version of every record in a
-  bucketed table, with its intake check results; the accepted and
-  quarantined tables are the two halves of it.  Optionally it also keeps
-  per-bucket tree counts and volumes per (state, taxon), recomputed for the
-  buckets a batch touches, which sum to the volume totals.
+resumes after the last committed batch.  A batch only adds rows to its tables,
+and a batch replayed after a failure changes no result.  When a table is made
+up of many small additions, it is rewritten once as a whole.  No watermark is
+used: a record is never dropped for lateness, because the version rule (latest
+``received_at`` wins) does not depend on arrival order.
+
+* :class:`MeasurementStream` adds the versions of records that arrive, with
+  their tree volumes if it has a catalog; the current, accepted and quarantined
+  records and the volume totals follow from them.
 * :class:`WorkbookStream` registers each logged delivery once, validates and
-  ingests it, and republishes a file's catalog rows when a newer valid
-  delivery of that file arrives.
+  ingests it; the published catalog holds the rows of the newest valid delivery
+  of each file.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,74 +28,46 @@ from xylem.operators import deliveries as dv
 from xylem.operators import measurements as ms
 from xylem.operators import volumes as vol
 from xylem.plans.ingest import CatalogIngest
+from xylem.session import materialize
 from xylem.sources.staging import CATALOG_SCHEMA
-from xylem.streaming.tables import (BUCKET, bucket_of, ensure_table, overwrite_partitions,
-                                    read_table, with_schema)
+from xylem.sources.versions import add, publish, read_current
 
-CURRENT_SCHEMA = with_schema(
-    ms.MEASUREMENT_SCHEMA,
-    T.StructField("reasons", T.ArrayType(T.StringType())),
-    T.StructField(BUCKET, T.IntegerType()))
+# A table made up of more additions than this is rewritten as a whole.
+MAX_ADDITIONS = 100
 
-TOTALS_SCHEMA = T.StructType([
+VOLUME = T.StructType([
     T.StructField("estado", T.StringType()), T.StructField("taxon", T.StringType()),
-    T.StructField("n_trees", T.LongType()), T.StructField("total_volume_m3", T.DoubleType()),
-    T.StructField("is_marker", T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
+    T.StructField("volume_m3", T.DoubleType())])
 
-DEFAULT_BUCKETS = 64
+VERSION_SCHEMA = T.StructType([*ms.MEASUREMENT_SCHEMA.fields, T.StructField("volume", VOLUME)])
 
 
 class MeasurementStream:
-    """Streaming intake of tree measurements into current/accepted/quarantine tables."""
+    """Streaming intake of tree measurements into current/accepted/quarantine tables.
+
+    With a ``catalog``, which is fixed for the life of the stream, every version
+    of a record is evaluated once, when it arrives.
+    """
 
-    def __init__(self, spark: SparkSession, out_dir: str, n_buckets: int = DEFAULT_BUCKETS,
-                 catalog: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, out_dir: str, catalog: DataFrame | None = None,
+                 max_additions: int = MAX_ADDITIONS):
         self.spark = spark
-        self.out = out_dir
-        self.n = n_buckets
-        self.current_path = f"{out_dir}/current"
-        self.totals_path = f"{out_dir}/bucket_totals" if catalog is not None else None
-        ensure_table(spark, self.current_path, CURRENT_SCHEMA, BUCKET)
-        self.catalog = None
-        if catalog is not None:
-            # The catalog is fixed for the life of the stream: write it once.
-            path = f"{out_dir}/catalog"
-            catalog.write.mode("overwrite").parquet(path)
-            self.catalog = spark.read.parquet(path)
-            ensure_table(spark, self.totals_path, TOTALS_SCHEMA, BUCKET)
-
-    # --------------------------------------------------------------- batches
+        self.path = f"{out_dir}/measurements"
+        self.catalog = None if catalog is None else publish(catalog, f"{out_dir}/catalog")
+        self.max_additions = max_additions
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*ms.MEASUREMENT_COLUMNS).withColumn(BUCKET, bucket_of("record_id", self.n))
-        touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
-        if not touched:
+        rows = materialize(ms.current_measurements(batch))
+        if rows.isEmpty():
             return
-        stored = read_table(self.spark, self.current_path, CURRENT_SCHEMA, BUCKET, touched)
-        merged = (ms.merge_current(stored.select(*ms.MEASUREMENT_COLUMNS),
-                                   rows.select(*ms.MEASUREMENT_COLUMNS))
-                  .withColumn("reasons", ms.intake_reasons())
-                  .withColumn(BUCKET, bucket_of("record_id", self.n)))
-        overwrite_partitions(self.spark, merged, self.current_path,
-                             f"{self.out}/_staging/current/batch={batch_id}", BUCKET)
-        if self.catalog is not None:
-            self._refresh_totals(touched, batch_id)
-
-    def _refresh_totals(self, touched: list[int], batch_id: int) -> None:
-        current = read_table(self.spark, self.current_path, CURRENT_SCHEMA, BUCKET, touched)
-        ev = vol.Evaluation(current.select(*ms.MEASUREMENT_COLUMNS), self.catalog)
-        choice = vol.tree_volume_choice(ev.frame).withColumn(BUCKET, bucket_of("record_id", self.n))
-        sums = choice.groupBy(BUCKET, "estado", "taxon").agg(
-            F.count(F.lit(1)).alias("n_trees"), F.sum("volume_m3").alias("total_volume_m3")) \
-            .withColumn("is_marker", F.lit(False))
-        # One marker row per touched bucket, so a bucket left without volumes
-        # still replaces its earlier totals.
-        markers = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
-            F.lit(None).cast("string").alias("estado"), F.lit(None).cast("string").alias("taxon"),
-            F.lit(0).cast("bigint").alias("n_trees"), F.lit(0.0).alias("total_volume_m3"),
-            F.lit(True).alias("is_marker"), BUCKET)
-        rows = sums.select(*[f.name for f in TOTALS_SCHEMA.fields]).unionByName(markers)
-        overwrite_partitions(self.spark, rows, self.totals_path,
-                             f"{self.out}/_staging/totals/batch={batch_id}", BUCKET)
+        if self.catalog is None:
+            rows = rows.withColumn("volume", F.lit(None).cast(VOLUME))
+        else:
+            volumes = vol.tree_volume_choice(vol.Evaluation(rows, self.catalog).frame).select(
+                F.col("record_id").alias("valued"), F.struct(*VOLUME.names).alias("volume"))
+            rows = rows.join(volumes, F.col("record_id").eqNullSafe(F.col("valued")), "left").drop("valued")
+        if add(rows, self.path) > self.max_additions:
+            publish(self.current(), self.path)
 
     def start(self, source: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the stream over ``source`` (a streaming DataFrame of measurement rows)."""
@@ -103,42 +76,33 @@ class MeasurementStream:
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return writer.start()
 
-    # ---------------------------------------------------------------- tables
     def current(self) -> DataFrame:
-        return read_table(self.spark, self.current_path, CURRENT_SCHEMA)
+        """The current version of every record, with its volume (null: none)."""
+        return ms.current_measurements(read_current(self.spark, self.path, VERSION_SCHEMA), also=("volume",))
 
     def accepted(self) -> DataFrame:
-        return self.current().where(F.size("reasons") == 0).select(*ms.MEASUREMENT_COLUMNS)
+        return ms.accepted_measurements(self.current())
 
     def quarantined(self) -> DataFrame:
-        return self.current().where(F.size("reasons") > 0).select(
-            "record_id", "plot_id", "tree_no", "received_at", "reasons")
+        return ms.quarantined_measurements(self.current())
 
     def volume_totals(self) -> DataFrame:
-        t = read_table(self.spark, self.totals_path, TOTALS_SCHEMA).where(~F.col("is_marker"))
-        return (t.groupBy("estado", "taxon").agg(
-            F.sum("n_trees").cast("bigint").alias("n_trees"),
-            F.sum("total_volume_m3").alias("total_volume_m3"))
-            .withColumn("mean_volume_m3", F.col("total_volume_m3") / F.col("n_trees")))
+        return vol.volume_by_state_taxon(self.current().where("volume is not null").select("volume.*"))
+
 
+# ``load`` names the run of a batch that wrote a row.  Rows of a run that died
+# before it registered its deliveries have a load that the registry lacks.
+LOAD = T.StructField("load", T.StringType())
 
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("workbook_id", T.StringType()), T.StructField("file_name", T.StringType()),
     T.StructField("received_at", T.TimestampType()),
-    T.StructField("content_sha256", T.StringType()), T.StructField("is_valid", T.BooleanType()),
-    T.StructField("batch", T.LongType())])
+    T.StructField("content_sha256", T.StringType()), T.StructField("is_valid", T.BooleanType()), LOAD])
 
 PROBLEM_SCHEMA = T.StructType([
-    T.StructField("workbook_id", T.StringType()), T.StructField("problem", T.StringType()),
-    T.StructField("batch", T.LongType())])
+    T.StructField("workbook_id", T.StringType()), T.StructField("problem", T.StringType()), LOAD])
 
-IN_FORCE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("workbook_id", T.StringType()),
-    T.StructField("received_at", T.TimestampType())])
-
-PUBLISHED_SCHEMA = with_schema(
-    T.StructType([T.StructField("is_marker", T.BooleanType())] + list(CATALOG_SCHEMA.fields)),
-    T.StructField("file_name", T.StringType()))
+LOADED_SCHEMA = T.StructType([*CATALOG_SCHEMA.fields, LOAD])
 
 # Above this many new deliveries in one batch, their cells are selected with
 # a semi join instead of a pushed-down IN list.
@@ -148,18 +112,20 @@ _IN_LIST_LIMIT = 1000
 class WorkbookStream:
     """Streaming ingest of workbook deliveries into a per-file published catalog."""
 
-    def __init__(self, spark: SparkSession, cells: DataFrame, out_dir: str):
+    def __init__(self, spark: SparkSession, cells: DataFrame, out_dir: str,
+                 max_additions: int = MAX_ADDITIONS):
         self.spark = spark
         self.cells = cells
         self.out = out_dir
-        self.registry_path = f"{out_dir}/registry"
-        self.rejected_path = f"{out_dir}/rejected"
-        self.in_force_path = f"{out_dir}/in_force"
-        self.catalog_path = f"{out_dir}/catalog_by_file"
-        ensure_table(spark, self.registry_path, REGISTRY_SCHEMA, "batch")
-        ensure_table(spark, self.rejected_path, PROBLEM_SCHEMA, "batch")
-        ensure_table(spark, self.in_force_path, IN_FORCE_SCHEMA)
-        ensure_table(spark, self.catalog_path, PUBLISHED_SCHEMA, "file_name")
+        self.max_additions = max_additions
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        return read_current(self.spark, f"{self.out}/{name}", schema)
+
+    def _add(self, rows: DataFrame, name: str, schema: T.StructType, load: str) -> None:
+        rows = rows.withColumn("load", F.lit(load)).select(*schema.names)
+        if add(rows, f"{self.out}/{name}") > self.max_additions:
+            publish(self._read(name, schema), f"{self.out}/{name}")
 
     def _cells_of(self, deliveries: DataFrame) -> DataFrame:
         ids = [r["workbook_id"] for r in deliveries.select("workbook_id")
@@ -169,43 +135,16 @@ class WorkbookStream:
         return self.cells.join(deliveries.select("workbook_id"), "workbook_id", "left_semi")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        log = dv.delivery_log(batch)
-        earlier = read_table(spark, self.registry_path, REGISTRY_SCHEMA).where(
-            F.col("batch") < batch_id)
-        new = log.join(earlier.select("workbook_id"), "workbook_id", "left_anti")
+        known = self._read("registry", REGISTRY_SCHEMA).select("workbook_id")
+        new = materialize(dv.delivery_log(batch).join(known, "workbook_id", "left_anti"))
+        if new.isEmpty():
+            return
         ing = CatalogIngest(self._cells_of(new))
-        flagged = dv.with_validity(new, ing.valid).select(
-            "workbook_id", "file_name", "received_at", "content_sha256", "is_valid")
-        flagged.write.mode("overwrite").parquet(f"{self.registry_path}/batch={batch_id}")
-        (ing.problems.join(new.select("workbook_id"), "workbook_id", "left_semi")
-         .select("workbook_id", "problem").write.mode("overwrite")
-         .parquet(f"{self.rejected_path}/batch={batch_id}"))
-        registry = read_table(spark, self.registry_path, REGISTRY_SCHEMA).where(
-            F.col("batch") <= batch_id)
-        in_force = dv.current_deliveries(registry)
-        before = read_table(spark, self.in_force_path, IN_FORCE_SCHEMA)
-        changed = (in_force.join(before.select("file_name", F.col("workbook_id").alias("prev")),
-                                 "file_name", "left")
-                   .where(F.col("prev").isNull() | (F.col("prev") != F.col("workbook_id")))
-                   .select("file_name", "workbook_id"))
-        staged_changed = f"{self.out}/_staging/changed/batch={batch_id}"
-        changed.write.mode("overwrite").parquet(staged_changed)
-        changed = spark.read.parquet(staged_changed)
-        if changed.limit(1).count() > 0:
-            cat = CatalogIngest(self._cells_of(changed)).catalog
-            rows = dv.upsert_catalog_by_file(cat, changed).withColumn("is_marker", F.lit(False))
-            markers = changed.select(F.lit(True).alias("is_marker"), "file_name")
-            for f in CATALOG_SCHEMA.fields:
-                markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
-            cols = [f.name for f in PUBLISHED_SCHEMA.fields]
-            overwrite_partitions(spark, rows.select(*cols).unionByName(markers.select(*cols)),
-                                 self.catalog_path,
-                                 f"{self.out}/_staging/catalog/batch={batch_id}", "file_name")
-        staged_force = f"{self.out}/_staging/in_force/batch={batch_id}"
-        in_force.write.mode("overwrite").parquet(staged_force)
-        spark.read.schema(IN_FORCE_SCHEMA).parquet(staged_force) \
-            .write.mode("overwrite").parquet(self.in_force_path)
+        load = uuid.uuid4().hex
+        self._add(ing.catalog, "catalog", LOADED_SCHEMA, load)
+        self._add(ing.problems, "rejected", PROBLEM_SCHEMA, load)
+        # Last, since this makes the rows above count.
+        self._add(dv.with_validity(new, ing.valid), "registry", REGISTRY_SCHEMA, load)
 
     def start(self, source: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the stream over ``source`` (a streaming DataFrame of log lines)."""
@@ -215,8 +154,13 @@ class WorkbookStream:
 
     def published(self) -> DataFrame:
         """The published catalog: rows of the delivery in force for each file."""
-        t = read_table(self.spark, self.catalog_path, PUBLISHED_SCHEMA).where(~F.col("is_marker"))
-        return t.select("file_name", *[f.name for f in CATALOG_SCHEMA.fields])
+        registry = self._read("registry", REGISTRY_SCHEMA)
+        in_force = dv.current_deliveries(registry).select("file_name", "workbook_id").join(
+            registry.select("workbook_id", "load"), "workbook_id")
+        return (self._read("catalog", LOADED_SCHEMA).join(in_force, ["workbook_id", "load"])
+                .select("file_name", *CATALOG_SCHEMA.names))
 
     def rejected(self) -> DataFrame:
-        return read_table(self.spark, self.rejected_path, PROBLEM_SCHEMA)
+        """Problems of the deliveries that were set aside."""
+        loads = self._read("registry", REGISTRY_SCHEMA).select("load").distinct()
+        return self._read("rejected", PROBLEM_SCHEMA).join(loads, "load", "left_semi").drop("load")
