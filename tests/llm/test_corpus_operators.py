@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from xylem.llm import (exact_dedup, fingerprints, language, licenses, mixing, near_dedup, packing,
                        repeats, secrets, sharding, tokens)
 
@@ -50,6 +52,13 @@ def test_near_groups_equal_brute_force(documents):
     assert {d: got[d] for d in sets} == group
 
 
+def test_near_copies_are_dropped_by_text_where_ids_repeat(documents):
+    other, third = prose(21, 80), prose(22, 80)
+    rows = [(1, BASE), (1, other), (2, BASE + " end"), (2, third), (None, prose(23, 80)), (None, prose(24, 80)), (1, other)]
+    got = near_dedup.drop_near_copies(documents(rows)).collect()
+    assert sorted(r.text for r in got) == sorted([BASE, other, third, rows[4][1], rows[5][1]])
+
+
 def test_a_crowd_of_variants_is_grouped_like_brute_force(documents):
     rng, rows = random.Random(8), []
     for i in range(160):             # words dropped from or added to one text or an earlier variant
@@ -166,3 +175,41 @@ def test_fingerprints_follow_likeness(documents):
     assert got[8].fingerprint == got[12].fingerprint != got[11].fingerprint
     assert got[12].near_next < 0.3 < got[10].n_chars and got[1].n_chars == 0
     assert fingerprints.fingerprint_edits(documents(ODD)).count() == len(ODD)
+
+
+# Names that the operators use themselves, as further columns of a corpus.
+CLASHING = ["a", "b", "bands", "copies", "copy", "depth", "digest", "folded", "fraction", "group_size", "held", "keep_id",
+            "kept", "kept_digest", "kept_id", "key", "mark", "n", "n_bytes", "node", "part", "place", "prefix", "ranges",
+            "rate", "row", "shard", "size", "slot", "source_size", "target", "term", "text_hash", "version", "word"]
+OPERATORS = {
+    "licences": licenses.scan_licenses, "shards": sharding.assign_shards, "packing": packing.pack_documents,
+    "repeats": repeats.remove_repeats, "near copies": near_dedup.near_groups, "copies": exact_dedup.mark_copies,
+    "fingerprints": fingerprints.fingerprint_edits,
+    "secrets": lambda docs: secrets.scan_secrets(docs, secrets.fit_ratio(
+        secrets.transitions(secrets.random_strings(50)), secrets.ordinary_transitions(docs))),
+    "languages": lambda docs: language.predict_languages(docs, language.fit_languages(docs)),
+}
+
+
+def with_clashing_columns(docs):
+    return docs.withColumns({name: F.lit(f"own {name}") for name in CLASHING})
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_operators_take_empty_tables_and_clashing_columns(documents, name):
+    operator = OPERATORS[name]
+    assert operator(documents([])).count() == 0
+    got = [r.doc_id for r in operator(with_clashing_columns(documents(ODD))).collect()]
+    assert Counter(got).keys() == {d for d, _ in ODD} and len(got) >= len(ODD)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_take_empty_tables_and_clashing_columns(spark, documents, name, stage):
+    assert stage(spark, documents([]), "").count() == 0
+    docs = with_clashing_columns(documents([(d, t, "en", "s") for d, t in ODD]))
+    got = stage(spark, docs, "")
+    rows = got.collect()
+    assert rows
+    if stage is not corpus_pipeline.packing_stage:
+        assert got.schema.names == docs.schema.names
+        assert all(r[c] == f"own {c}" for r in rows for c in CLASHING)

@@ -49,6 +49,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pick(docs: DataFrame, text_hash: Column, kept: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each (kept_id, kept_hash) of ``kept``.
+
+    ``text_hash`` is the hash of a row's text.  An id that occurs with several
+    texts, or a null id, stands for each of them separately.
+    """
+    whole = F.struct(*docs.columns).alias("row")
+    rows = docs.select(F.col("doc_id").alias("id"), text_hash.alias("hash"), whole)
+    chosen = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
+    return rows.join(kept, chosen, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
+
+
 def prepare(spark: SparkSession) -> None:
     """Make the session ready for Python code over texts: the package and small batches."""
     ship_package(spark)

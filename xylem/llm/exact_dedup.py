@@ -19,7 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from xylem.llm.corpus import fold_case, read_documents, stored
+from xylem.llm.corpus import fold_case, pick, read_documents, stored
 
 # Distinct texts per bucket before it is split.
 BUCKET_CAPACITY = 1_000_000
@@ -104,11 +104,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     stays.  All columns of ``docs`` are returned.
     """
     kept = mark_copies(docs).where("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_digest")).distinct()
-    digest = F.sha2(fold_case(F.col("text")), 256)
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
-                     & (digest == F.col("kept_digest")))
-    return rows.dropDuplicates(["kept_id", "kept_digest"]).select(*[docs[c] for c in docs.columns])
+        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_hash"))
+    return pick(docs, F.sha2(fold_case(F.col("text")), 256), kept)
 
 
 def exact_copies(spark, data_dir: str) -> DataFrame:

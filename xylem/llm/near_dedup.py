@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xylem.llm.components import connected_components
-from xylem.llm.corpus import FOLD, map_texts, read_documents, stored
+from xylem.llm.corpus import FOLD, map_texts, pick, read_documents, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -215,8 +215,9 @@ def guided_pairs(apart: DataFrame, roots: DataFrame, similarity: float) -> DataF
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS) -> DataFrame:
     """Every document with the group of near duplicates it can be reached in.
 
-    Returns doc_id, n_shingles, component_id (smallest doc_id of the group) and
-    kept (whether the document is that one).  Texts without words are linked
+    Returns doc_id, n_shingles, component_id (smallest doc_id of the group),
+    kept (whether the document is that one), text_hash, and first_hash (that of
+    the text that stands for the group, should its id have several).  Texts without words are linked
     with nothing.  Texts with equal sets are one node, so thousands of copies
     cost as much as one.  Repeated rows share their group; a null doc_id takes
     part and is never kept unless all ids of its group are null.
@@ -276,20 +277,22 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHI
         links = links.unionByName(confirm(second, heads, docs, similarity, size))
         roots = connected_components(links)
 
-    named = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
-    smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    groups = named.join(smallest, "root").select("node", "component_id")
-    return (rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    named = nodes.join(roots, "node", "left").select("node", "doc_id", "mark", F.coalesce("root", "node").alias("root"))
+    smallest = named.groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark")).alias("first"))
+    groups = named.join(smallest, "root").select("node", "first")
+    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return (rows.select("doc_id", "n_shingles", "node", "mark").join(groups, "node", "left")
+            .select("doc_id", "n_shingles", component.alias("component_id"),
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), F.col("mark").alias("text_hash"),
+                    F.coalesce("first.mark", "mark").alias("first_hash")))
 
 
 def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
     """One document of each group of near duplicates, with all columns of ``docs``."""
-    kept = near_groups(docs, **settings).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    kept = near_groups(docs, **settings).where("kept and text_hash = first_hash").select(
+        F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    return pick(docs, F.xxhash64("text"), kept)
 
 
 def near_copies(spark, data_dir: str) -> DataFrame:
