@@ -59,16 +59,14 @@ def in_bounds(x: F.Column, lo: F.Column, hi: F.Column) -> F.Column:
     return (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
 
 
-class Evaluation:
-    """Trees matched to catalog rows and evaluated, kept with internal columns.
+class EquationTable:
+    """The catalog side of an evaluation, which many evaluations can share.
 
-    ``frame`` holds one row per tree and matching main-sheet row (or one row
-    with null row_no for a tree without match) plus the tree keys, measures
-    and the row's bounds, which the reports below reuse.
+    Holds the prepared catalog rows, the equation shapes evaluated natively, and
+    ``overflow``: whether there are others.
     """
 
-    def __init__(self, trees: DataFrame, catalog: DataFrame, alt_col: str = "alt_m",
-                 shape_cap: int = eqn.DEFAULT_SHAPE_CAP, materialize: bool = True):
+    def __init__(self, catalog: DataFrame, shape_cap: int = eqn.DEFAULT_SHAPE_CAP, materialize: bool = True):
         cat = prepared_catalog(catalog).withColumn("shape", eqn.canonical_shape("shape"))
         if materialize:
             # The catalog side is small next to the trees; checkpointing it
@@ -76,10 +74,25 @@ class Evaluation:
             from xylem.session import checkpoint_root
             checkpoint_root(cat.sparkSession)
             cat = cat.checkpoint(eager=True)
-        self.catalog = cat
-        shapes, overflow = eqn.plan_shapes(cat.select("shape", "supported").where(
+        self.rows = cat
+        shapes, self.overflow = eqn.plan_shapes(cat.select("shape", "supported").where(
             F.col("shape").isNotNull()), usage=cat.select("shape"), cap=shape_cap)
-        shapes = [s for s in shapes if eqn.is_native_shape(s)]
+        self.shapes = [s for s in shapes if eqn.is_native_shape(s)]
+
+
+class Evaluation:
+    """Trees matched to catalog rows and evaluated, kept with internal columns.
+
+    ``frame`` holds one row per tree and matching main-sheet row (or one row
+    with null row_no for a tree without match) plus the tree keys, measures
+    and the row's bounds, which the reports below reuse.
+    """
+
+    def __init__(self, trees: DataFrame, catalog: DataFrame | EquationTable, alt_col: str = "alt_m",
+                 shape_cap: int = eqn.DEFAULT_SHAPE_CAP, materialize: bool = True):
+        table = catalog if isinstance(catalog, EquationTable) else EquationTable(catalog, shape_cap, materialize)
+        self.catalog = cat = table.rows
+        shapes, overflow = table.shapes, table.overflow
         t = tree_keys(trees, alt_col)
         c = (cat.withColumn("shape_id", eqn.shape_ids(shapes, F.col("shape")))
              .withColumnRenamed(WB, "c_wb"))

@@ -53,17 +53,17 @@ class MeasurementStream:
                  max_additions: int = MAX_ADDITIONS):
         self.spark = spark
         self.path = f"{out_dir}/measurements"
-        self.catalog = None if catalog is None else publish(catalog, f"{out_dir}/catalog")
+        self.equations = None if catalog is None else vol.EquationTable(catalog)
         self.max_additions = max_additions
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = materialize(ms.current_measurements(batch))
         if rows.isEmpty():
             return
-        if self.catalog is None:
+        if self.equations is None:
             rows = rows.withColumn("volume", F.lit(None).cast(VOLUME))
         else:
-            volumes = vol.tree_volume_choice(vol.Evaluation(rows, self.catalog).frame).select(
+            volumes = vol.tree_volume_choice(vol.Evaluation(rows, self.equations).frame).select(
                 F.col("record_id").alias("valued"), F.struct(*VOLUME.names).alias("volume"))
             rows = rows.join(volumes, F.col("record_id").eqNullSafe(F.col("valued")), "left").drop("valued")
         if add(rows, self.path) > self.max_additions:
