@@ -59,6 +59,18 @@ def test_near_copies_are_dropped_by_text_where_ids_repeat(documents):
     assert sorted(r.text for r in got) == sorted([BASE, other, third, rows[4][1], rows[5][1]])
 
 
+def test_near_copies_without_ids_are_grouped_like_brute_force(documents):
+    first, second = prose(25, 200), prose(26, 200)
+    texts = [first, first + " end", second, second + " end", second + " last", prose(27, 200)]
+    rows = [(None, t) for t in texts] + [(None, first), (4, second + " other")]
+    sets = [set(near_dedup.shingles(t).tolist()) for _, t in rows]
+    alike = {t: {u for (_, u), other in zip(rows, sets) if 100 * len(own & other) >= 80 * len(own | other)}
+             for (_, t), own in zip(rows, sets)}
+    kept = [r.text for r in near_dedup.drop_near_copies(documents(rows)).collect()]
+    assert len(kept) == 3 and rows[-1][1] in kept
+    assert all(len(alike[t].intersection(kept)) == 1 for t in texts)
+
+
 def test_a_crowd_of_variants_is_grouped_like_brute_force(documents):
     rng, rows = random.Random(8), []
     for i in range(160):             # words dropped from or added to one text or an earlier variant

@@ -122,11 +122,13 @@ def compare(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, judg
     """Run ``judge`` on the full shingle sets of every pair (a, b).
 
     It returns the values of ``schema`` after a and b, or None for no row.
-    ``heads`` names one document per node, whose text is read again.
+    ``heads`` names one document per node, whose text is read again.  Where
+    several rows have its id (or none) and its text, one of them is compared.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(heads, "node")
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
-             .join(wanted.select("node", "doc_id", "mark"), ["doc_id", "mark"]).select("node", "text"))
+             .join(wanted.select("node", F.col("doc_id").alias("id"), "mark"), "mark")
+             .where(F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text").dropDuplicates(["node"]))
     names = [part.split()[0] for part in schema.split(", ")]
 
     def make():
