@@ -6,36 +6,34 @@ value that falls as the word's weight grows, and the word with the smallest
 value is the sample.  Two documents share a sample with a probability equal to
 their generalised Jaccard similarity (shared weight over joint weight).
 
-Words are hashed to ``TERMS`` numbers, so the draws of all words are a table of
-fixed size, which is broadcast.  Texts are handled with built-in functions
-alone, and a document's words are counted and sampled where its text lies.
+The draws come from a 64-bit hash of the word itself, so different words stay
+apart however many a corpus has, and no table of words is needed.  Texts are
+handled with built-in functions alone, and a document's words are counted and
+sampled where its text lies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xylem.llm.corpus import read_documents, stored
 
 SAMPLES = 32
-TERMS = 1 << 14
 NO_ID = -(1 << 63)         # stands for a null doc_id, which comes last
 
 
-def draws(spark: SparkSession, samples: int = SAMPLES) -> DataFrame:
-    """term, and arrays over the samples: gamma ``r``, log gamma ``c``, uniform ``b``."""
-    def uniform(k, salt):
-        bits = F.shiftrightunsigned(F.xxhash64("id", F.lit(k), F.lit(salt)), 12)
-        return (bits + F.lit(0.5)) / F.lit(float(1 << 52))
+def draws(word: str, sample: int) -> tuple[Column, Column, Column]:
+    """Gamma ``r``, log gamma ``c`` and uniform ``b`` of a hashed word for one sample."""
+    def bits(draw):
+        return F.xxhash64(word, F.lit(3 * sample + draw))
 
-    def gamma(k, salt):       # shape 2: the sum of two exponential variables
-        return -F.ln(uniform(k, salt)) - F.ln(uniform(k, salt + 1))
+    def gamma(draw):          # shape 2: the sum of two exponential variables, each from half of the bits
+        high, low = F.shiftrightunsigned(bits(draw), 32), bits(draw).bitwiseAND(F.lit(0xFFFFFFFF))
+        return -F.ln((high + F.lit(0.5)) * (low + F.lit(0.5)) * F.lit(2.0 ** -64))
 
-    ks = range(samples)
-    return spark.range(TERMS).select(
-        F.col("id").cast("int").alias("term"), F.array(*[gamma(k, 0) for k in ks]).alias("r"),
-        F.array(*[F.ln(gamma(k, 2)) for k in ks]).alias("c"), F.array(*[uniform(k, 4) for k in ks]).alias("b"))
+    uniform = (F.shiftrightunsigned(bits(2), 12) + F.lit(0.5)) * F.lit(2.0 ** -52)
+    return gamma(0), F.ln(gamma(1)), uniform
 
 
 def fingerprint_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
@@ -46,12 +44,13 @@ def fingerprint_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES)
     """
     words = F.explode(F.split("text", r"[\x20\x09-\x0D]+"))
     counted = (texts.select(*keys, words.alias("word")).where("word <> ''")
-               .groupBy(*keys, F.pmod(F.xxhash64("word"), F.lit(TERMS)).cast("int").alias("term"))
-               .agg(F.ln(F.count(F.lit(1))).alias("weight")))
-    r, b = (lambda k: F.col("r")[k]), (lambda k: F.col("b")[k])
-    values = [F.col("c")[k] - r(k) * (F.floor(F.col("weight") / r(k) + b(k)) - b(k) + 1) for k in range(samples)]
-    lowest = (counted.join(F.broadcast(draws(texts.sparkSession, samples)), "term").groupBy(*keys)
-              .agg(*[F.min(v).alias(f"s{k}") for k, v in enumerate(values)]))
+               .groupBy(*keys, F.xxhash64("word").alias("term")).agg(F.ln(F.count(F.lit(1))).alias("weight")))
+
+    def value(k):
+        r, c, b = draws("term", k)
+        return c - r * (F.floor(F.col("weight") / r + b) - b + 1)
+
+    lowest = counted.groupBy(*keys).agg(*[F.min(value(k)).alias(f"s{k}") for k in range(samples)])
     return lowest.select(*keys, F.array(*[f"s{k}" for k in range(samples)]).alias("samples"))
 
 
