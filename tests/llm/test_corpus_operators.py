@@ -189,17 +189,18 @@ def test_fingerprints_follow_likeness(documents):
     assert fingerprints.fingerprint_edits(documents(ODD)).count() == len(ODD)
 
 
-def test_likeness_of_long_texts_is_their_shared_weight(documents):
-    def words(first, last, times=1):
-        return " ".join(f"w{i}" for i in range(first, last) for _ in range(times))
-    apart = fingerprints.fingerprint_edits(documents([(1, words(0, 20_000)), (2, words(20_000, 40_000))])).collect()
-    assert [r.near_next for r in apart] == [0, 0]
+def test_likeness_is_shared_weight(documents):
+    def words(first, last, times=1, name="w"):
+        return " ".join(f"{name}{i}" for i in range(first, last) for _ in range(times))
+    apart = [(900, words(0, 20_000)), (901, words(20_000, 40_000))]
     # Shared weight over joint weight is 1/2: words counted once and twice, and words in common.
-    texts = [(0, words(0, 9000)), (1, words(0, 9000, 2)), (2, words(3000, 12_000))]
-    found = fingerprints.fingerprint_texts(documents(texts), ["doc_id"], 256).orderBy("doc_id").collect()
-    for r in found[1:]:
-        same = np.mean(np.array(found[0].samples) == np.array(r.samples))
-        assert same == pytest.approx(0.5, abs=0.13)
+    rows = [(3 * i + k, text) for i in range(12) for k, text in enumerate(
+        [words(0, 300, 1, f"x{i}."), words(0, 300, 2, f"x{i}."), words(100, 400, 1, f"x{i}.")])]
+    found = fingerprints.fingerprint_texts(documents(rows + apart), ["doc_id"]).collect()
+    got = {r.doc_id: np.array(r.samples) for r in found}
+    assert not np.any(got[900] == got[901])
+    for k in (1, 2):
+        assert np.mean([got[3 * i] == got[3 * i + k] for i in range(12)]) == pytest.approx(0.5, abs=0.1)
 
 
 # Names that the operators use themselves, as further columns of a corpus.

@@ -23,17 +23,22 @@ SAMPLES = 32
 NO_ID = -(1 << 63)         # stands for a null doc_id, which comes last
 
 
-def draws(word: str, sample: int) -> tuple[Column, Column, Column]:
-    """Gamma ``r``, log gamma ``c`` and uniform ``b`` of a hashed word for one sample."""
-    def bits(draw):
-        return F.xxhash64(word, F.lit(3 * sample + draw))
+def sampled(word: str, count: str, sample: int) -> Column:
+    """The value of a hashed word that occurs ``count`` times, for one sample.
 
-    def gamma(draw):          # shape 2: the sum of two exponential variables, each from half of the bits
-        high, low = F.shiftrightunsigned(bits(draw), 32), bits(draw).bitwiseAND(F.lit(0xFFFFFFFF))
-        return -F.ln((high + F.lit(0.5)) * (low + F.lit(0.5)) * F.lit(2.0 ** -64))
+    With uniform ``u`` and ``v``, ``r = -ln(u * v)`` is a gamma variable of shape 2
+    and ``b = -ln(v) / r`` a uniform one independent of it.  The value is
+    ``c * exp(-r * (t - b + 1))``, where t is ``floor(ln(count) / r + b)``: that is
+    ``c * u * (u * v) ** t``.  Most words have t = 0 and need no logarithm but that in c.
+    """
+    def uniforms(draw):       # two from the halves of one hash
+        bits = F.xxhash64(word, F.lit(2 * sample + draw))
+        return [(half + F.lit(0.5)) * F.lit(2.0 ** -32)
+                for half in (F.shiftrightunsigned(bits, 32), bits.bitwiseAND(F.lit(0xFFFFFFFF)))]
 
-    uniform = (F.shiftrightunsigned(bits(2), 12) + F.lit(0.5)) * F.lit(2.0 ** -52)
-    return gamma(0), F.ln(gamma(1)), uniform
+    (u, v), (w, x) = uniforms(0), uniforms(1)
+    t = F.floor(F.ln(F.col(count) / v) / -F.ln(u * v))
+    return -F.ln(w * x) * u * F.when(F.col(count) * u < 1, F.lit(1.0)).otherwise(F.pow(u * v, t))
 
 
 def fingerprint_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
@@ -44,13 +49,8 @@ def fingerprint_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES)
     """
     words = F.explode(F.split("text", r"[\x20\x09-\x0D]+"))
     counted = (texts.select(*keys, words.alias("word")).where("word <> ''")
-               .groupBy(*keys, F.xxhash64("word").alias("term")).agg(F.ln(F.count(F.lit(1))).alias("weight")))
-
-    def value(k):
-        r, c, b = draws("term", k)
-        return c - r * (F.floor(F.col("weight") / r + b) - b + 1)
-
-    lowest = counted.groupBy(*keys).agg(*[F.min(value(k)).alias(f"s{k}") for k in range(samples)])
+               .groupBy(*keys, F.xxhash64("word").alias("term")).agg(F.count(F.lit(1)).alias("times")))
+    lowest = counted.groupBy(*keys).agg(*[F.min(sampled("term", "times", k)).alias(f"s{k}") for k in range(samples)])
     return lowest.select(*keys, F.array(*[f"s{k}" for k in range(samples)]).alias("samples"))
 
 
