@@ -91,7 +91,9 @@ def test_a_crowd_of_variants_is_grouped_like_brute_force(documents):
     assert [got[i] for i in range(len(rows))] == group and len(set(group)) > 1
 
 
-def test_repeats_equal_brute_force(documents):
+@pytest.mark.parametrize("limit", [repeats.GROUP_STRETCHES, 0])
+def test_repeats_equal_brute_force(documents, monkeypatch, limit):
+    monkeypatch.setattr(repeats, "GROUP_STRETCHES", limit)      # 0: every group is compared across tasks
     rows = [(1, prose(5, 60) + BASE), (2, prose(6, 60) + BASE[100:900] + prose(7, 40)), (3, "x" * 450), (4, None), (5, BASE)]
     texts = {d: (t or "").encode() for d, t in rows}
     seen = Counter(t[i:i + 400] for t in texts.values() for i in range(len(t) - 399))
@@ -104,8 +106,18 @@ def test_repeats_equal_brute_force(documents):
         assert r.n_removed == len(gone)
 
 
+def test_repeats_across_the_border_of_a_long_text(documents):
+    long, border = prose(8, 260_000), repeats.SEGMENT
+    shared = long[border - 700:border + 300]
+    assert len(long) > border + 300
+    got = {r.doc_id: r for r in repeats.remove_repeats(documents([(1, long), (2, "start " + shared)])).collect()}
+    assert bytes(got[1].kept).decode() == long.replace(shared, "") and got[1].n_removed == 1000
+    assert bytes(got[2].kept) == b"start "
+
+
 def test_packing_is_an_exact_round_trip(documents):
     rows = [(d, t) for d, t in ODD if d is not None and d != 5]
+    rows += [(901, "an end<|endoftext|>and a <|startoftext|> start"), (902, "<|EndOfText|> is no token < |")]
     model = Tokenizer.from_str(tokens.read_definition())
     pieces, windows = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(documents(rows), with_ids=True).collect():

@@ -1,14 +1,13 @@
 """Similarity join of documents by word shingles, as a search for enough overlap.
 
 Two documents link when their shingle sets have a Jaccard similarity of at
-least ``similarity``; every link is found, not only likely ones.
+least ``similarity``.
 
 1. Texts with equal sets become one node.
-2. Shingles are ordered by how common they are, rarest first.  A link of a set
-   of ``n`` shingles has at least ``similarity * n`` in common, so two linked
-   sets share one of their first ``(1 - similarity) * n`` shingles in any fixed
-   order.  Sets that do, directly or over others, form a block.  Passages that
-   many documents share come last in the order and join nothing.
+2. Nodes that agree in a whole band of a similarity sketch, directly or over
+   others, form a block.  This only deals out the work: linked sets miss each
+   other in all bands with a probability below one in a billion, and a passage
+   that many documents share puts none of them in one block.
 3. In a block, each set searches the inverted lists of the others for those
    that occur in enough of its lists (DivideSkip): occurrences in the short
    lists are merged, and only sets that reach the required number less the
@@ -27,27 +26,23 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xylem.llm.components import connected_components
-from xylem.llm.corpus import map_texts, prepare, read_documents, slices, stored
-from xylem.llm.counting import count_keys, estimates, width_for
-from xylem.llm.near_dedup import shingles
+from xylem.llm.corpus import prepare, read_documents, slices, stored
+from xylem.llm.near_dedup import shingles, sketch_documents
 
 SHINGLE_WORDS = 4
 SIMILARITY = 0.85
 
-# Counters of the order by frequency: this many per shingle, up to a fixed number (one byte each).
-CELLS_PER_SHINGLE, MOST_CELLS = 1 / 32, 1 << 24
 # Shingles of a block that one task indexes.
-PART_SHINGLES = 1_000_000
+PART_SHINGLES = 100_000
 # Links that a task returns at a time.
 ROWS_OUT = 10_000
 PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 # Weight of the longest list in the choice of how many lists are probed instead of merged.
-PROBE_WEIGHT = 0.5
+PROBE_WEIGHT = 2
 
 
 def least_overlap(n: int, similarity: float) -> int:
@@ -103,46 +98,6 @@ class ListIndex:
         return some[total >= needed]
 
 
-def set_table(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, mark (hash of the text), n_shingles and node (hash of the shingle set; null: none)."""
-    def make():
-        def work(rows):
-            sets = [shingles(t, size) for t in rows["text"]]
-            return {"doc_id": rows["doc_id"], "mark": rows["mark"], "n_shingles": [len(s) for s in sets],
-                    "node": [int(xxhash.xxh3_64_intdigest(s.tobytes())) - (1 << 63) if len(s) else None for s in sets]}
-        return work
-
-    return map_texts(docs, [F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text"], make,
-                     "doc_id long, mark long, n_shingles long, node long")
-
-
-def _sets(batches, size: int):
-    """The nodes of Arrow batches with their shingle sets."""
-    for batch in batches:
-        for part in slices(batch):
-            for node, text in zip(part["node"].to_pylist(), part["text"].to_pylist()):
-                yield node, shingles(text, size)
-
-
-def rare_shingles(texts: DataFrame, sketch: np.ndarray, size: int, similarity: float) -> DataFrame:
-    """``shingle``, ``node``: the rarest shingles of each set, as many as a link can avoid and one more."""
-    shared = texts.sparkSession.sparkContext.broadcast(sketch)
-
-    def run(batches):
-        for batch in batches:
-            nodes, first = [], []
-            for node, own in _sets([batch], size):
-                keep = len(own) - least_overlap(len(own), similarity) + 1
-                order = np.lexsort((own, estimates(shared.value, own)))
-                first.append(own[order[:keep]])
-                nodes.append(np.full(keep, node))
-            if nodes:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first).astype(np.int64)),
-                                                  pa.array(np.concatenate(nodes))], names=["shingle", "node"])
-
-    return texts.select("node", "text").mapInArrow(run, "shingle long, node long")
-
-
 def deal_blocks(nodes: DataFrame, blocks: DataFrame, part_shingles: int) -> DataFrame:
     """node, block, part: the sets of every block over parts of about ``part_shingles`` shingles."""
     placed = nodes.join(blocks, "node")
@@ -226,26 +181,20 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, size: int =
     all its ids are null.  An empty table gives an empty result.
     """
     prepare(docs.sparkSession)
-    rows = stored(set_table(docs, size), "shingle-sets")
+    rows = stored(sketch_documents(docs, size), "shingle-sets")
     nodes = stored(rows.where("node is not null").groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark")).alias("head"),
-        F.any_value("n_shingles").alias("n")).select("node", "n", "head"), "set-nodes")
-    heads = nodes.select("node", F.col("head.doc_id").alias("id"), F.col("head.mark").alias("head_mark"))
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
-    texts = stored(own.join(heads, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("head_mark")))
-                   .select("node", "text").dropDuplicates(["node"]), "set-texts")
-
-    def elements(batch):
-        return np.concatenate([np.empty(0, dtype=np.uint64), *(own for _, own in _sets([batch], size))])
-
-    total = nodes.agg(F.sum("n")).first()[0] or 0
-    sketch = count_keys(texts, elements, width_for(total, CELLS_PER_SHINGLE, MOST_CELLS))
-    rare = stored(rare_shingles(texts, sketch, size, similarity), "rare-shingles")
-    met = (rare.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-           .where("low < high").select("shingle", "low"))
-    near = rare.join(met, "shingle").where("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+        F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")), "set-nodes")
+    keys = nodes.select("node", F.explode("bands").alias("key"))
+    met = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    near = keys.join(met, "key").where("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b"))
     blocks = stored(connected_components(near).select("node", F.col("root").alias("block")), "set-blocks")
 
+    heads = nodes.join(blocks, "node", "left_semi").select(
+        "node", F.col("head.doc_id").alias("id"), F.col("head.mark").alias("head_mark"))
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
+    texts = (own.join(heads, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("head_mark")))
+             .select("node", "text").dropDuplicates(["node"]))
     links = stored(search_blocks(deal_blocks(nodes.select("node", "n"), blocks, part_shingles), texts, size,
                                  similarity), "set-links")
     named = nodes.join(connected_components(links), "node", "left").select(

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from xylem.llm.corpus import prepare, read_documents, slices
-from xylem.llm.tokens import TextEncoder, read_definition
+from xylem.llm.tokens import encoder, read_definition
 
 WINDOW = 2048
 END_ID = 1                 # follows every document
@@ -141,7 +141,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
         return pa.RecordBatch.from_arrays(arrays, schema=out)
 
     def run(batches):
-        encoder, packer = TextEncoder(definition), WindowPacker(window)
+        model, packer = encoder(definition), WindowPacker(window)
         sequence = TaskContext.get().partitionId() << TASK_BITS
         done: list[tuple[int, list[Piece]]] = []
 
@@ -149,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
             for batch in batches:
                 for part in slices(batch):
                     texts = [t or "" for t in part["text"].to_pylist()]
-                    for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(texts)):
+                    for doc_id, ids in zip(part["doc_id"].to_pylist(), model.encode(texts)):
                         yield from packer.add(doc_id, ids + end)
             yield from packer.pour()
 

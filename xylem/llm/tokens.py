@@ -2,14 +2,15 @@
 
 Public tokenizers that drop white space and end each word with a marker give a
 word the same ids wherever it stands.  For those, a text's ids are looked up
-word by word, and only unseen words are encoded.  Other tokenizers encode whole
-texts.
+word by word, and only unseen words are encoded.  Texts that hold one of the
+tokenizer's special tokens, and all texts of other tokenizers, are encoded whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from xylem.llm.corpus import FOLD
 
 WORD_END = "</w>"
-# Words kept at a time; the table is emptied when it is full.
+# Words kept at a time.  A full table makes room, and keeps those that are used again.
 KEPT_WORDS = 400_000
 # Words encoded in one call.
 JOINED = 2_000
@@ -29,12 +30,17 @@ def read_definition(name: str = "word_bpe_49k.json", folder: str | None = None)
         return f.read()
 
 
+@lru_cache(maxsize=2)
+def encoder(definition: str) -> TextEncoder:
+    """The encoder of a tokenizer, which the tasks of a Python worker share."""
+    return TextEncoder(definition)
+
+
 class TextEncoder:
     """Encodes texts to little-endian 32-bit ids, four bytes each."""
 
     def __init__(self, definition: str):
         self.model = Tokenizer.from_str(definition)
-        self.model.encode_special_tokens = True
         shape = json.loads(definition)
         self.by_word = (shape["model"].get("end_of_word_suffix") == WORD_END
                         and '"Removed"' in json.dumps(shape.get("pre_tokenizer")))
@@ -42,25 +48,38 @@ class TextEncoder:
         vocab = self.model.get_vocab()
         self.ends = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocab.items() if token.endswith(WORD_END)]] = True
+        added = shape.get("added_tokens", [])
+        # Words are encoded in lower case, so texts that hold a special token in any case are encoded whole.
+        self.special = [t["content"].encode("utf-8").translate(FOLD) for t in added]
+        self.by_word &= not any(t["normalized"] for t in added)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text; special tokens in a text are ordinary text."""
+        """The ids of every text, as the tokenizer gives them without adding special tokens."""
         if not self.by_word:
-            return [np.array(e.ids, dtype="<u4").tobytes()
-                    for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
-        out = []
-        for text in texts:
-            raw = text.encode("utf-8")
-            words = (raw.translate(FOLD) if self.folds else raw).split()
-            unseen = set(words).difference(self.known)
-            if unseen:
-                if len(self.known) + len(unseen) > KEPT_WORDS:
-                    self.known.clear()
-                    unseen = set(words)
-                self._learn(unseen)
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return out
+            return self._whole(texts)
+        return [self._by_word(text) for text in texts]
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes()
+                for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _by_word(self, text: str) -> bytes:
+        raw = text.encode("utf-8")
+        folded = raw.translate(FOLD)
+        if any(token in folded for token in self.special):
+            return self._whole([text])[0]
+        words = (folded if self.folds else raw).split()
+        unseen = set(words).difference(self.known)
+        if unseen:
+            if len(self.known) + len(unseen) > KEPT_WORDS:
+                self.older, self.known = self.known, {}
+                unseen = set(words)
+            again = unseen.intersection(self.older)
+            self.known.update((word, self.older[word]) for word in again)
+            self._learn(unseen - again)
+        return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: set[bytes]) -> None:
         plain, closed, others = set(), [], []
@@ -79,17 +98,14 @@ class TextEncoder:
         self._encode_each(others)
 
     def _encode_each(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8") for w in words]
-        for word, e in zip(words, self.model.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
+        self.known.update(zip(words, self._whole([w.decode("utf-8") for w in words])))
 
     def _encode_joined(self, words: list[bytes]) -> None:
         """Encode many words as one text and cut its ids where words end."""
         for i in range(0, len(words), JOINED):
             part = words[i:i + JOINED]
             text = b" ".join(part).decode("utf-8")
-            ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids,
-                           dtype="<u4")
+            ids = np.frombuffer(self._whole([text])[0], dtype="<u4")
             cuts = 4 * (np.flatnonzero(self.ends[ids]) + 1)
             if len(cuts) != len(part):   # a letter that the tokenizer splits
                 self._encode_each(part)
