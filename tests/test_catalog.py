@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
 from cells_builder import cell_frame, workbook
@@ -72,17 +74,17 @@ def test_build_writes_all_tables(spark):
         == {("fuente_clave", "F9")}
 
 
-def test_clustered_files_cover_disjoint_ranges(spark):
-    rows = [[f"Estado {i % 7}", f"{i:04d}", "1.1.1.1", "Pinus sp", "1", f"E{i}", "diam*alt", "F1",
-             "5-10", "2-3"] for i in range(300)]
+def test_no_two_clustered_files_share_a_geography(spark):
+    common = ["Estado 3", "0100", "1.1.1.1", "Pinus sp", "1", "E", "diam*alt", "F1", "5-10", "2-3"]
+    rows = [[f"Estado {i % 7}", f"{i:04d}", *common[2:]] for i in range(150)] + [common] * 150 + [[None, None, *common[2:]]] * 5
     catalog = cat.assign_application_ids(CatalogIngest(cell_frame(spark, workbook("w", rows))).catalog)
     path = new_output_dir(spark, "test-cluster") + "/fact"
     cat.write_clustered(catalog, path, n_files=4)
     from pyspark.sql import functions as F
-    spans = (spark.read.parquet(path).withColumn("f", F.input_file_name()).groupBy("f")
-             .agg(F.min(F.struct("estado", "clave_umafor", "equation_application_id")).alias("lo"),
-                  F.max(F.struct("estado", "clave_umafor", "equation_application_id")).alias("hi"))
-             .orderBy("lo").collect())
-    assert len(spans) >= 2
-    for prev, nxt in zip(spans, spans[1:]):
-        assert tuple(prev["hi"]) < tuple(nxt["lo"])
+    files = defaultdict(list)
+    for r in spark.read.parquet(path).withColumn("f", F.input_file_name()).collect():
+        files[r["f"]].append(tuple((r[c] is None, r[c]) for c in cat.GEOGRAPHY_KEY))
+    assert len(files) >= 2 and sum(map(len, files.values())) == 305
+    assert all(held == sorted(held, key=str) for held in files.values())
+    spans = sorted(((held[0], held[-1]) for held in files.values()), key=str)
+    assert all(str(before[1]) < str(after[0]) for before, after in zip(spans, spans[1:]))

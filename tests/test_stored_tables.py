@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from cells_builder import cell_frame, workbook
 from xylem.operators import clean, joins, measurements as ms, volumes as vol
 from xylem.plans import catalog_jobs as cj
-from xylem.plans.delivery_jobs import publish_by_file
 from xylem.plans.ingest import CatalogIngest, run_ingest
 from xylem.session import new_output_dir
+from xylem.sources import tables
 from xylem.sources.staging import read_staged_csv, write_staged_csv
 from xylem.sources.versions import publish, read_current
+from xylem.streaming.jobs import WorkbookStream
 
 VOLUME = "exp(-10.01137401 + 1.97688779*ln(diam) + 1.02860759*ln(alt))"
 ROW = ["Durango", "0101", "13.2.1.1", "Pinus durangensis", "1", "EQ1", VOLUME, "F1", "7.5-132.5", "5-40"]
@@ -46,16 +47,20 @@ def test_a_write_that_dies_leaves_the_previous_version(spark):
     assert read_current(spark, path, spark.range(1).schema).count() == 3
 
 
-def test_publishing_replaces_only_the_files_in_force(spark):
-    out = new_output_dir(spark, "test-published")
-    none = spark.createDataFrame([], "workbook_id string, problem string")
+def test_an_older_delivery_never_replaces_a_newer_one(spark):
+    second = [*ROW[:5], "EQ2", *ROW[6:]]
+    cells = cell_frame(spark, workbook("new", [ROW]) + workbook("old", [second, second]) + workbook("other", [ROW])
+                       + workbook("bad", [ROW], level_rows=False) + workbook("worse", [ROW], level_rows=False))
+    store = WorkbookStream(spark, cells, new_output_dir(spark, "test-published"))
 
-    def deliver(*rows):
-        new = spark.createDataFrame(list(rows), "file_name string, workbook_id string, row_no long")
-        return publish_by_file(new, new, none, out)
+    def deliver(*lines):
+        store.receive(spark.createDataFrame([(w, f, dt.datetime(2021, 1, day), 1, w, [], None, None)
+                                             for w, f, day in lines], tables.FILES_SCHEMA))
+        return sorted((r.file_name, r.workbook_id) for r in store.published().collect())
 
-    deliver(("a", "w1", 3), ("a", "w1", 4), ("b", "w2", 3))
-    assert sorted(tuple(r) for r in deliver(("a", "w3", 3)).collect()) == [("a", "w3", 3), ("b", "w2", 3)]
+    assert deliver(("new", "a", 20), ("bad", "a", 25)) == [("a", "new")]
+    assert deliver(("old", "a", 5), ("other", "b", 1), ("worse", "b", 2)) == [("a", "new"), ("b", "other")]
+    assert {r.workbook_id for r in store.rejected().collect()} == {"bad", "worse"}
 
 
 def test_ingest_writes_csv_and_export_writes_sizes(spark):

@@ -75,12 +75,27 @@ def equation_shape(c) -> Column:
     return F.regexp_replace(c, NUMERIC_LITERAL, SHAPE_PLACEHOLDER)
 
 
-def canonical_shape(c) -> Column:
-    """A supported shape without spaces and with one name per function, to evaluate like shapes together."""
+def plain_shape(c) -> Column:
+    """A supported shape without spaces and with one name per function."""
     c = F.regexp_replace(c, " ", "")
     return F.regexp_replace(F.regexp_replace(c, r"\bpotencia\b", "pow"), r"\braiz\b", "sqrt")
 
 
+def canonical_shape(c) -> Column:
+    """A plain shape with the sign before each number moved into the number, to evaluate like shapes together.
+
+    ``x - 2 * y`` equals ``x + (-2) * y``; the numbers are ``signed_coefficients``.
+    """
+    added = F.regexp_replace(plain_shape(c), r"(?<=[#)\p{L}\p{Nd}_])-#", "+#")
+    return F.regexp_replace(added, "-#", SHAPE_PLACEHOLDER)
+
+
+def signed_coefficients(c) -> Column:
+    """The numeric literals of the equation with a minus sign right before them, for its canonical shape."""
+    found = F.regexp_extract_all(F.regexp_replace(c, " ", ""), F.lit("-?" + NUMERIC_LITERAL), 0)
+    return F.transform(found, lambda x: x.try_cast("double"))
+
+
 def equation_coefficients(c) -> Column:
     """The numeric literals of the equation, left to right, as doubles."""
     c = F.col(c) if isinstance(c, str) else c

@@ -146,16 +146,15 @@ def check_foreign_keys(catalog: DataFrame, clean_levels: DataFrame,
 def write_clustered(fact: DataFrame, path: str, n_files: int | None = None) -> None:
     """Write the fact table range-split and sorted by geography.
 
-    Files cover ascending, non-overlapping ranges of (estado, clave_umafor,
-    cveecon4), nulls last; the id breaks ties so a very common geography is
-    spread over several files instead of one.  Parquet min/max statistics
-    then let a filter on state (and unit prefix) skip unrelated files.
+    Files cover ascending ranges of (estado, clave_umafor, cveecon4), nulls
+    last, and a range ends only where the geography changes, so no two files
+    share one.  Parquet min/max statistics then let a filter on state (and unit
+    prefix) skip all other files.
     """
     spark = fact.sparkSession
     n = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_last() for c in GEOGRAPHY_KEY] + \
-        [F.col("equation_application_id").asc()]
-    (fact.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    geography = [F.col(c).asc_nulls_last() for c in GEOGRAPHY_KEY]
+    (fact.repartitionByRange(n, *geography).sortWithinPartitions(*geography, "equation_application_id")
      .write.mode("overwrite").parquet(path))
 
 

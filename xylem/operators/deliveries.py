@@ -119,3 +119,34 @@ def redelivery_diff(rows: DataFrame, pairs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("n_added").cast("bigint"), zero).alias("n_added"),
                     F.coalesce(F.col("n_removed").cast("bigint"), zero).alias("n_removed"),
                     "same_content"))
+
+
+def change_history(catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """When each assignment of a file came into force, and when it was withdrawn.
+
+    An assignment is the ten clean columns of a catalog row, nulls equal.  The
+    valid deliveries of a file are numbered in received order; an assignment has
+    one row for each unbroken run of deliveries that hold it.  ``to_workbook_id``
+    and ``valid_to`` are those of the first delivery after the run, null while
+    the assignment is in force.
+    """
+    # One small row per delivery.
+    order = Window.partitionBy("file_name").orderBy("received_at", WB)
+    delivery = F.struct(WB, "received_at")
+    numbered = log.where("is_valid").select("file_name", WB, delivery.alias("own"),
+                                            F.row_number().over(order).alias("number"),
+                                            F.lead(delivery).over(order).alias("next"))
+    held = catalog.select(WB, *CLEAN_COLUMNS).distinct().join(numbered, WB)
+    # Within a run, the number of the delivery and the place in the list grow together.
+    place = F.row_number().over(Window.partitionBy("file_name", *CLEAN_COLUMNS).orderBy("number"))
+    runs = held.withColumn("run", F.col("number") - place).groupBy("file_name", *CLEAN_COLUMNS, "run").agg(
+        F.min_by("own", "number").alias("start"), F.max_by("next", "number").alias("end"))
+    return runs.select("file_name", *CLEAN_COLUMNS, F.col(f"start.{WB}").alias("from_workbook_id"),
+                       F.col("start.received_at").alias("valid_from"), F.col(f"end.{WB}").alias("to_workbook_id"),
+                       F.col("end.received_at").alias("valid_to"))
+
+
+def superseded(log: DataFrame) -> DataFrame:
+    """Each delivery that is no longer in force, with its file and the delivery that is."""
+    new = current_deliveries(log).select("file_name", F.col(WB).alias("new_workbook_id"))
+    return log.select(WB, "file_name").join(new, "file_name").where(F.col(WB) != F.col("new_workbook_id"))

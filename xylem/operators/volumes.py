@@ -67,7 +67,8 @@ class EquationTable:
     """
 
     def __init__(self, catalog: DataFrame, shape_cap: int = eqn.DEFAULT_SHAPE_CAP, materialize: bool = True):
-        cat = prepared_catalog(catalog).withColumn("shape", eqn.canonical_shape("shape"))
+        cat = prepared_catalog(catalog).withColumns({
+            "shape": eqn.canonical_shape("shape"), "coefficients": eqn.signed_coefficients("ecuacion_normalizada")})
         if materialize:
             # The catalog side is small next to the trees; checkpointing it
             # computes the ingest once for the shape plan and the join.

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xylem.functions.equations import equation_info
 from xylem.operators import deliveries as dv
+from xylem.operators import equation_library as lib
 from xylem.plans.ingest import CatalogIngest
 from xylem.session import new_output_dir
 from xylem.sources import tables
-from xylem.sources.versions import publish, read_current
+from xylem.streaming.jobs import WorkbookStream
 
 
 class DeliveryView:
@@ -24,27 +26,14 @@ class DeliveryView:
         return dv.current_deliveries(self.log, as_of)
 
 
-def publish_by_file(catalog_by_file: DataFrame, in_force: DataFrame, problems: DataFrame,
-                    out_dir: str) -> DataFrame:
-    """Merge catalog rows into the published catalog of ``out_dir`` and return it.
+def upsert_catalog_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published catalog: rows of the delivery in force for each file name.
 
-    All rows of the file names in ``in_force`` are replaced; those of other
-    files stay.  Layout problems of rejected deliveries go to their own table.
+    Rejected deliveries are kept out, with their layout problems in a table of their own.
     """
-    path, names = f"{out_dir}/catalog_by_file", catalog_by_file.columns
-    stored = read_current(catalog_by_file.sparkSession, path, catalog_by_file.schema)
-    others = stored.join(in_force.select("file_name").distinct(), "file_name", "left_anti")
-    published = publish(others.select(*names).unionByName(catalog_by_file), path)
-    publish(problems, f"{out_dir}/rejected")
-    return published
-
-
-def upsert_catalog_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published catalog: rows of the delivery in force for each file name."""
-    view = DeliveryView(spark, data_dir)
-    current = view.current()
-    return publish_by_file(dv.upsert_catalog_by_file(view.ingest.catalog, current), current,
-                           view.ingest.problems, new_output_dir(spark, "published"))
+    store = WorkbookStream(spark, tables.cells(spark, data_dir), new_output_dir(spark, "published"))
+    store.receive(tables.files(spark, data_dir))
+    return store.published()
 
 
 def catalog_snapshot_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -65,3 +54,16 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     view = DeliveryView(spark, data_dir)
     pairs = dv.consecutive_valid_pairs(view.log)
     return dv.redelivery_diff(view.ingest.equation_rows, pairs)
+
+
+def catalog_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each equation assignment of a workbook file came into force and was withdrawn."""
+    view = DeliveryView(spark, data_dir)
+    return dv.change_history(view.ingest.catalog, view.log)
+
+
+def build_equation_library(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The equations in force of all workbook files, each distinct one once."""
+    view = DeliveryView(spark, data_dir)
+    rows = dv.upsert_catalog_by_file(view.ingest.catalog, view.current())
+    return lib.build_equation_library(rows, equation_info(rows))

@@ -110,7 +110,11 @@ _IN_LIST_LIMIT = 1000
 
 
 class WorkbookStream:
-    """Streaming ingest of workbook deliveries into a per-file published catalog."""
+    """Ingest of workbook deliveries, streamed or in one go, into a per-file published catalog.
+
+    The registry remembers every delivery with its receipt time, so a delivery
+    that arrives late never replaces a newer one.
+    """
 
     def __init__(self, spark: SparkSession, cells: DataFrame, out_dir: str,
                  max_additions: int = MAX_ADDITIONS):
@@ -135,8 +139,12 @@ class WorkbookStream:
         return self.cells.join(deliveries.select("workbook_id"), "workbook_id", "left_semi")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.receive(batch)
+
+    def receive(self, log: DataFrame) -> None:
+        """Ingest the deliveries of ``log`` that are not registered yet."""
         known = self._read("registry", REGISTRY_SCHEMA).select("workbook_id")
-        new = materialize(dv.delivery_log(batch).join(known, "workbook_id", "left_anti"))
+        new = materialize(dv.delivery_log(log).join(known, "workbook_id", "left_anti"))
         if new.isEmpty():
             return
         ing = CatalogIngest(self._cells_of(new))
