@@ -7,6 +7,7 @@ import io
 import os
 
 from xylem.operators import catalog as cat
+from xylem.plans import queries
 from xylem.plans.ingest import CatalogIngest
 from xylem.session import new_output_dir
 from xylem.sources import tables
@@ -36,3 +37,8 @@ def test_geography_lookup_prunes_columns_and_pushes_filters(spark, sf0001):
     assert "StringStartsWith(clave_umafor,11)" in plan
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "ecuacion_numpy" not in read_schema and "fuente_referencia" not in read_schema
+
+
+def test_tree_volumes_are_computed_without_python(spark, sf001):
+    plan = _plan(queries.evaluate_tree_volumes(spark, sf001))
+    assert "Python" not in plan and "Pandas" not in plan

@@ -119,3 +119,37 @@ def test_a_batch_that_dies_and_is_replayed_changes_nothing_else(spark, monkeypat
         job.process_batch(second, 1)
         assert rows() == [("a", "w2", 3), ("a", "w2", 4)]
         assert {r.workbook_id for r in job.rejected().collect()} == {"w3"}
+
+
+def test_totals_count_a_batch_once_however_often_it_is_replayed(spark, monkeypatch):
+    row = ["Durango", "0101", "13.2.1.1", "Pinus durangensis", "1", "E1", "diam", "F1", "5-50", "2-40"]
+    catalog = CatalogIngest(cell_frame(spark, workbook("w", [row]))).catalog
+    job = MeasurementStream(spark, new_output_dir(spark, "test-totals"), catalog=catalog, max_additions=2)
+    rows = _rows()
+
+    def totals():
+        return [(r.n_trees, r.total_volume_m3, r.mean_volume_m3) for r in job.volume_totals().collect()]
+
+    def batch(*picked):
+        return spark.createDataFrame([rows[i] for i in picked], ROW_SCHEMA)
+
+    job.process_batch(batch(0, 4), 0)
+    assert totals() == [(2, 26.0, 13.0)]
+    # The second batch stops after its rows and totals are written, but before they count.
+    create = type(spark).createDataFrame
+
+    def stop(self, data, schema=None, **more):
+        if schema == versions.LOG_SCHEMA and data:
+            raise RuntimeError("stopped halfway")
+        return create(self, data, schema, **more)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(RuntimeError, match="stopped halfway"):
+            job.process_batch(batch(1, 5), 1)
+    assert totals() == [(2, 26.0, 13.0)]
+    for _ in range(3):          # replayed, also past the point where the table is rewritten
+        job.process_batch(batch(1, 5), 1)
+        assert totals() == [(2, 45.0, 22.5)]
+    job.process_batch(batch(0), 2)      # an older version arrives late
+    assert totals() == [(2, 45.0, 22.5)]

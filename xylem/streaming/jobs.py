@@ -10,7 +10,8 @@ used: a record is never dropped for lateness, because the version rule (latest
 
 * :class:`MeasurementStream` adds the versions of records that arrive, with
   their tree volumes if it has a catalog; the current, accepted and quarantined
-  records and the volume totals follow from them.
+  records follow from them.  Volume totals are kept beside them: each batch
+  takes off what its records counted before and adds what they count now.
 * :class:`WorkbookStream` registers each logged delivery once, validates and
   ingests it; the published catalog holds the rows of the newest valid delivery
   of each file.
@@ -30,7 +31,7 @@ from xylem.operators import volumes as vol
 from xylem.plans.ingest import CatalogIngest
 from xylem.session import materialize
 from xylem.sources.staging import CATALOG_SCHEMA
-from xylem.sources.versions import add, publish, read_current
+from xylem.sources.versions import add, publish, read_current, read_summary
 
 # A table made up of more additions than this is rewritten as a whole.
 MAX_ADDITIONS = 100
@@ -39,6 +40,9 @@ VOLUME = T.StructType([
     T.StructField("estado", T.StringType()), T.StructField("taxon", T.StringType()),
     T.StructField("volume_m3", T.DoubleType())])
 
+TOTALS_SCHEMA = T.StructType([
+    *VOLUME.fields[:2], T.StructField("n_trees", T.LongType()), T.StructField("total_volume_m3", T.DoubleType())])
+
 VERSION_SCHEMA = T.StructType([*ms.MEASUREMENT_SCHEMA.fields, T.StructField("volume", VOLUME)])
 
 
@@ -66,8 +70,31 @@ class MeasurementStream:
             volumes = vol.tree_volume_choice(vol.Evaluation(rows, self.equations).frame).select(
                 F.col("record_id").alias("valued"), F.struct(*VOLUME.names).alias("volume"))
             rows = rows.join(volumes, F.col("record_id").eqNullSafe(F.col("valued")), "left").drop("valued")
-        if add(rows, self.path) > self.max_additions:
-            publish(self.current(), self.path)
+        if add(rows, self.path, self._new_totals(rows)) > self.max_additions:
+            publish(self.current(), self.path, self._totals())
+
+    def _versions(self) -> DataFrame:
+        return read_current(self.spark, self.path, VERSION_SCHEMA)
+
+    def _totals(self) -> DataFrame:
+        return read_summary(self.spark, self.path, TOTALS_SCHEMA)
+
+    def _new_totals(self, rows: DataFrame) -> DataFrame:
+        """The totals once ``rows`` have arrived; rows that are already stored change nothing."""
+        arrived = rows.select(F.col("record_id").alias("arrived"))
+        stored = self._versions().join(arrived, F.col("record_id").eqNullSafe(F.col("arrived")), "left_semi")
+        before = ms.current_measurements(stored, also=("volume",))
+        after = ms.current_measurements(stored.unionByName(rows), also=("volume",))
+
+        def counted(records: DataFrame, sign: int) -> DataFrame:
+            return records.where("volume is not null").select(
+                "volume.estado", "volume.taxon", F.lit(sign).cast("long").alias("n_trees"),
+                (sign * F.col("volume.volume_m3")).alias("total_volume_m3"))
+
+        return (self._totals().unionByName(counted(before, -1)).unionByName(counted(after, 1))
+                .groupBy("estado", "taxon").agg(F.sum("n_trees").alias("n_trees"),
+                                                F.sum("total_volume_m3").alias("total_volume_m3"))
+                .where("n_trees > 0"))
 
     def start(self, source: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the stream over ``source`` (a streaming DataFrame of measurement rows)."""
@@ -78,7 +105,7 @@ class MeasurementStream:
 
     def current(self) -> DataFrame:
         """The current version of every record, with its volume (null: none)."""
-        return ms.current_measurements(read_current(self.spark, self.path, VERSION_SCHEMA), also=("volume",))
+        return ms.current_measurements(self._versions(), also=("volume",))
 
     def accepted(self) -> DataFrame:
         return ms.accepted_measurements(self.current())
@@ -87,7 +114,8 @@ class MeasurementStream:
         return ms.quarantined_measurements(self.current())
 
     def volume_totals(self) -> DataFrame:
-        return vol.volume_by_state_taxon(self.current().where("volume is not null").select("volume.*"))
+        """Trees, total and mean volume per state and taxon, as kept since the first batch."""
+        return self._totals().withColumn("mean_volume_m3", F.col("total_volume_m3") / F.col("n_trees"))
 
 
 # ``load`` names the run of a batch that wrote a row.  Rows of a run that died
