@@ -76,7 +76,7 @@ class TextEncoder:
             if len(self.known) + len(unseen) > KEPT_WORDS:
                 self.older, self.known = self.known, {}
                 unseen = set(words)
-            again = unseen.intersection(self.older)
+            again = {word for word in unseen if word in self.older}
             self.known.update((word, self.older[word]) for word in again)
             self._learn(unseen - again)
         return b"".join(map(self.known.__getitem__, words))
