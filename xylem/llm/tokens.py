@@ -19,7 +19,7 @@ from xylem.llm.corpus import FOLD
 
 WORD_END = "</w>"
 # Words kept at a time.  A full table makes room, and keeps those that are used again.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 # Words encoded in one call.
 JOINED = 2_000
 
