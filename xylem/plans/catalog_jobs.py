@@ -63,7 +63,7 @@ def build_catalog_tables(spark: SparkSession, csv_path: str, out_dir: str,
     problems.write.mode("overwrite").parquet(paths["key_problems"])
     if strict and spark.read.parquet(paths["key_problems"]).limit(1).count() > 0:
         raise KeyProblemsError(f"key problems found; see {paths['key_problems']}")
-    # Written last: its presence marks a complete build.
+    # Written last: its rows mark a complete build.
     meta.write.mode("overwrite").parquet(paths[cat.META_TABLE])
     return paths
 
@@ -186,7 +186,10 @@ def most_common(df: DataFrame, column: str):
     return row[0][column] if row else None
 
 
-def _published_fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _published_fact(spark: SparkSession, data_dir: str, name: str, catalog: str | None) -> DataFrame:
+    """The fact table of the published ``catalog`` folder; without one, the tables of ``data_dir`` are ingested."""
+    if catalog is not None:
+        return spark.read.parquet(f"{catalog}/{cat.FACT_TABLE}")
     ing = CatalogIngest(tables.cells(spark, data_dir))
     path = f"{new_output_dir(spark, name)}/{cat.FACT_TABLE}"
     cat.write_clustered(cat.assign_application_ids(ing.catalog), path)
@@ -194,19 +197,19 @@ def _published_fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def lookup_equations_by_taxon(spark: SparkSession, data_dir: str,
-                              taxon: str | None = None) -> DataFrame:
+                              taxon: str | None = None, catalog: str | None = None) -> DataFrame:
     """Equations of one taxon (default: the taxon with most catalog rows)."""
-    fact = _published_fact(spark, data_dir, "lookup_by_taxon")
+    fact = _published_fact(spark, data_dir, "lookup_by_taxon", catalog)
     taxon = taxon if taxon is not None else most_common(fact, "nombrecientifico_apg_raw")
     return cat.lookup_by_taxon(fact, taxon or "")
 
 
 def lookup_equations_by_geography(spark: SparkSession, data_dir: str,
                                   estado: str | None = None, unit_prefix: str | None = None,
-                                  cveecon4: str | None = None) -> DataFrame:
+                                  cveecon4: str | None = None, catalog: str | None = None) -> DataFrame:
     """Equations within a state and unit prefix (default: the most common state,
     narrowed by the first two characters of its most common unit)."""
-    fact = _published_fact(spark, data_dir, "lookup_by_geography")
+    fact = _published_fact(spark, data_dir, "lookup_by_geography", catalog)
     if estado is None:
         estado = most_common(fact, "estado") or ""
         if unit_prefix is None:
@@ -216,16 +219,16 @@ def lookup_equations_by_geography(spark: SparkSession, data_dir: str,
 
 
 def lookup_equations_by_source(spark: SparkSession, data_dir: str,
-                               source: str | None = None) -> DataFrame:
+                               source: str | None = None, catalog: str | None = None) -> DataFrame:
     """Equations citing one source key (default: the most cited key)."""
-    fact = _published_fact(spark, data_dir, "lookup_by_source")
+    fact = _published_fact(spark, data_dir, "lookup_by_source", catalog)
     source = source if source is not None else most_common(fact, "fuente_clave")
     return cat.lookup_by_source(fact, source or "")
 
 
 def lookup_equations_by_level(spark: SparkSession, data_dir: str,
-                              level: int | None = None) -> DataFrame:
+                              level: int | None = None, catalog: str | None = None) -> DataFrame:
     """Equations assigned at one level (default: the most used level)."""
-    fact = _published_fact(spark, data_dir, "lookup_by_level")
+    fact = _published_fact(spark, data_dir, "lookup_by_level", catalog)
     level = level if level is not None else most_common(fact, "nivel_asignacion")
     return cat.lookup_by_level(fact, level if level is not None else 1)

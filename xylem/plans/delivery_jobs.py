@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from xylem.functions.equations import equation_info
 from xylem.operators import deliveries as dv
 from xylem.operators import equation_library as lib
+from xylem.operators.spellings import harmonized_catalog
 from xylem.plans.ingest import CatalogIngest
 from xylem.session import new_output_dir
 from xylem.sources import tables
+from xylem.sources.versions import publish
 from xylem.streaming.jobs import WorkbookStream
 
 
@@ -67,3 +69,12 @@ def build_equation_library(spark: SparkSession, data_dir: str) -> DataFrame:
     view = DeliveryView(spark, data_dir)
     rows = dv.upsert_catalog_by_file(view.ingest.catalog, view.current())
     return lib.build_equation_library(rows, equation_info(rows))
+
+
+def harmonize_catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog in force with one spelling per key value, published beside the replaced spellings."""
+    view = DeliveryView(spark, data_dir)
+    rows, replaced = harmonized_catalog(dv.upsert_catalog_by_file(view.ingest.catalog, view.current()))
+    out = new_output_dir(spark, "harmonized")
+    publish(replaced, f"{out}/replaced_spellings")
+    return publish(rows, f"{out}/catalog")
