@@ -69,7 +69,7 @@ class MeasurementStream:
         else:
             volumes = vol.tree_volume_choice(vol.Evaluation(rows, self.equations).frame).select(
                 F.col("record_id").alias("valued"), F.struct(*VOLUME.names).alias("volume"))
-            rows = rows.join(volumes, F.col("record_id").eqNullSafe(F.col("valued")), "left").drop("valued")
+            rows = materialize(rows.join(volumes, F.col("record_id").eqNullSafe(F.col("valued")), "left").drop("valued"))
         if add(rows, self.path, self._new_totals(rows)) > self.max_additions:
             publish(self.current(), self.path, self._totals())
 
