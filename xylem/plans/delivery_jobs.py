@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from xylem.functions.equations import equation_info
 from xylem.operators import deliveries as dv
 from xylem.operators import equation_library as lib
+from xylem.operators.source_identity import merge_sources
 from xylem.operators.spellings import harmonized_catalog
 from xylem.plans.ingest import CatalogIngest
 from xylem.session import new_output_dir
@@ -78,3 +79,12 @@ def harmonize_catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "harmonized")
     publish(replaced, f"{out}/replaced_spellings")
     return publish(rows, f"{out}/catalog")
+
+
+def merge_source_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bibliographic source once across workbooks, published beside the keys that mean it."""
+    ingest = CatalogIngest(tables.cells(spark, data_dir))
+    sources, keys = merge_sources(ingest.references, ingest.main_rows())
+    out = new_output_dir(spark, "sources")
+    publish(keys, f"{out}/source_keys")
+    return publish(sources, f"{out}/sources")
