@@ -1,84 +1,90 @@
 """Exact duplicates through an extendible-hash index kept in shared files.
 
 Texts are equal when they are identical after lower-casing A-Z.  Each document
-becomes a narrow entry: a 64-bit key, the SHA-256 digest and the byte length
-of its folded text.  The directory of the index starts at a depth that suits
-the number of entries and doubles, bucket by bucket, wherever a bucket holds
-more than ``capacity`` distinct texts.  Within a bucket, entries whose keys
-collide are chained and told apart by digest and length, which stand for their
-bytes, so whole texts are never shuffled.
-
-Copies are folded into one entry on the map side before anything is shuffled,
-so a text that makes up a third of the corpus costs one row per task.
+becomes a narrow entry: a 64-bit key and the SHA-256 digest of its folded text.
+The leading bits of a key name a slot of the directory, and the slot its
+bucket.  The directory doubles where a bucket holds more than ``capacity``
+keys, and only overfull buckets are split.
+
+Every bucket is a range of keys and is owned by one task.  There, entries with
+the same key are chained: one link per digest, which stands for the bytes of a
+text, so whole texts are never shuffled.  A document finds its group by its
+slot, its bucket and its link in the chain.
+
+Copies are folded into a few partial entries on the map side before they reach
+the owner, so a text that makes up a third of the corpus costs one row per task.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xylem.llm.corpus import fold_case, pick, read_documents, stored
+from xylem.operators.joins import join_lookup
 
-# Distinct texts per bucket before it is split.
-BUCKET_CAPACITY = 1_000_000
-# How many times a bucket may double beyond the starting depth.
-MAX_DOUBLINGS = 6
+# Keys per bucket before it is split.
+BUCKET_CAPACITY = 50_000
+# How many times the directory doubles at once.
+DOUBLINGS = 3
+# Leading bits of a key that the directory can use.
+MOST_BITS = 63
+# Partial entries that the copies of one text are folded into.
+PARTIAL_ENTRIES = 8
 
-ENTRY = ["key", "digest", "n_bytes"]
+LINK = ["bucket", "key", "digest"]
+
+
+def text_key(folded: Column) -> Column:
+    """The 64-bit key of a folded text."""
+    return F.xxhash64(folded)
 
 
 def entries(docs: DataFrame) -> DataFrame:
-    """One narrow row per document: doc_id, key, digest and byte length of its text."""
+    """One narrow row per document: doc_id, and key and digest of its text."""
     text = fold_case(F.col("text"))
     return (docs.select("doc_id", text.alias("folded"))
-            .select("doc_id", F.xxhash64("folded").alias("key"),
-                    F.sha2("folded", 256).alias("digest"),
-                    F.octet_length("folded").alias("n_bytes")))
+            .select("doc_id", text_key(F.col("folded")).alias("key"), F.sha2("folded", 256).alias("digest")))
+
+
+def _slot(bits: int) -> Column:
+    return F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
 
 
-def directory(index: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """The directory: every ``slot`` (key prefix at full depth) with its ``bucket``.
+def directory(keys: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[int, DataFrame]:
+    """The bits of a slot, and the directory: every used ``slot`` with its ``bucket``.
 
-    A bucket is named by its depth and prefix.  Its depth is the smallest at
-    which it holds at most ``capacity`` entries, or the full depth.  The
-    directory has at most ``2 ** (MAX_DOUBLINGS + 1)`` slots per full bucket.
+    ``keys`` has one row per distinct key.  A bucket covers the slots that share
+    its first ``depth`` bits and is named by the first of them.  Its depth is the
+    smallest at which it holds at most ``capacity`` keys.
     """
-    n = index.count()
-    start = max(0, math.ceil(math.log2(max(1, n / capacity))))
-    full = start + MAX_DOUBLINGS
-    slots = index.groupBy(_slot(full).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
-    depth = F.lit(full)
-    for d in range(full - 1, start - 1, -1):
-        prefix = F.shiftright("slot", full - d)
-        held = F.sum("n").over(Window.partitionBy(prefix))
-        slots = slots.withColumn(f"held_{d}", held)
-        depth = F.when(F.col(f"held_{d}") <= capacity, F.lit(d)).otherwise(depth)
-    return (slots.withColumn("depth", depth)
-            .select("slot", F.lit(full).alias("full_depth"), "depth",
-                    F.expr(f"shiftright(slot, {full} - depth)").alias("prefix")))
-
-
-def _slot(depth: int):
-    return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
-
-
-def build_index(found: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """The index of ``entries``: one row per distinct text, stored by bucket.
-
-    Columns: key, digest, n_bytes, keep_id (largest doc_id; null only if every
-    copy has a null id), group_size, and the bucket (depth, prefix).  Files
-    cover separate key ranges, each owned by one task.
+    start = max(0, math.ceil(math.log2(max(1, keys.count() / capacity))))
+    bits = start
+    while True:
+        bits = min(bits + DOUBLINGS, MOST_BITS)
+        slots = stored(keys.groupBy(_slot(bits).alias("slot")).agg(F.count(F.lit(1)).alias("n")), "text-slots")
+        if bits == MOST_BITS or slots.where(F.col("n") > capacity).isEmpty():
+            break
+    first = F.expr(f"shiftleft(shiftright(slot, {bits} - depth), {bits} - depth)")
+    depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(start), F.lit(bits)))).withColumn("bucket", first)
+    held = F.sum("n").over(Window.partitionBy("depth", "bucket"))
+    fits = depths.withColumn("held", held).where((F.col("held") <= capacity) | (F.col("depth") == bits))
+    return bits, stored(fits.groupBy("slot").agg(F.min_by("bucket", "depth").alias("bucket")), "text-directory")
+
+
+def build_index(placed: DataFrame) -> DataFrame:
+    """The index of entries with their ``bucket``: one row per link, stored by bucket.
+
+    Columns: bucket, key, digest, keep_id (largest doc_id; null only if every
+    copy has a null id) and group_size.  No bucket is shared by two tasks.
     """
-    groups = stored(found.groupBy(*ENTRY).agg(F.max("doc_id").alias("keep_id"),
-                                              F.count(F.lit(1)).alias("group_size")),
-                    "text-groups")
-    slots = directory(groups, capacity)
-    full = slots.select(F.max("full_depth")).first()[0] or 0
-    placed = groups.withColumn("slot", _slot(full)).join(slots.drop("full_depth"), "slot")
-    return stored(placed.drop("slot").repartitionByRange("prefix", "depth", "key")
-                  .sortWithinPartitions("prefix", "depth", "key"), "text-index")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTIAL_ENTRIES)).alias("part")
+    partial = placed.groupBy(*LINK, part).agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    owned = partial.drop("part").repartition("bucket")
+    return stored(owned.groupBy(*LINK).agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+                  .sortWithinPartitions("bucket", "key"), "text-index")
 
 
 def mark_copies(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
@@ -90,8 +96,9 @@ def mark_copies(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
     while the group has another id.  An empty table gives an empty result.
     """
     found = stored(entries(docs), "text-entries")
-    index = build_index(found, capacity)
-    return (found.join(index.select(*ENTRY, "keep_id", "group_size"), ENTRY)
+    bits, slots = directory(found.select("key").distinct(), capacity)
+    placed = join_lookup(found.withColumn("slot", _slot(bits)), slots, "slot").drop("slot")
+    return (placed.join(build_index(placed), LINK)
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.col("digest").alias("text_sha256")))
