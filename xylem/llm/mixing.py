@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from xylem.llm.corpus import read_documents
+from xylem.llm.corpus import read_documents, stored
+from xylem.operators.joins import join_lookup
 
 WEIGHTS = (5, 2, 1)        # by source name in code-point order, repeating
 SHARE = 1.5                # words of the mix, as a share of all words
@@ -65,8 +66,10 @@ def draw_copies(docs: DataFrame, **settings) -> DataFrame:
     row is a document of its own.  Needs columns doc_id, source and size.
     """
     totals = docs.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n_docs"))
-    targets = source_targets(totals, **settings).withColumnRenamed("source", "of_source")
-    rated = docs.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    # A struct equals another also where the source in it is null.
+    targets = stored(source_targets(totals, **settings).select(F.struct("source").alias("of"), F.col("*")).drop("source"),
+                     "source-targets")
+    rated = join_lookup(docs.withColumn("of", F.struct("source")), targets, "of").drop("of")
     # A large source is dealt over blocks, so no task holds a whole source.
     blocks = F.ceil(F.col("n_docs") / F.lit(BLOCK_ROWS)).cast("long")
     rated = rated.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), blocks))
