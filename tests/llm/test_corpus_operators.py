@@ -34,6 +34,26 @@ def test_exact_copies_keep_the_largest_id(documents):
     assert sorted(r.doc_id for r in exact_dedup.drop_copies(documents(ODD)).collect()) == [2, 3, 5, 6, 7, 10, 11, 12]
 
 
+@pytest.mark.parametrize("capacity", [1, 3, 1000])
+def test_colliding_keys_are_chained_in_their_buckets(documents, monkeypatch, capacity):
+    # Six keys for all texts, so that different texts collide.
+    monkeypatch.setattr(exact_dedup, "text_key", lambda folded: F.shiftleft(F.pmod(F.xxhash64(folded), F.lit(6)), 61))
+    pick = random.Random(4)
+    rows = [(i, pick.choice("abAB") * pick.randint(0, 9)) for i in range(200)] + [(500 + i, "hot") for i in range(100)]
+    groups = defaultdict(list)
+    for d, t in rows:
+        groups[t.lower()].append(d)
+    got = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.mark_copies(documents(rows), capacity).collect()}
+    assert got == {d: (max(groups[t.lower()]), len(groups[t.lower()])) for d, t in rows}
+
+
+def test_overfull_buckets_are_split(spark):
+    keys = spark.range(400).select(F.when(F.col("id") < 300, F.col("id") * (1 << 44)).otherwise(F.xxhash64("id")).alias("key"))
+    bits, slots = exact_dedup.directory(keys, 40)
+    held = keys.withColumn("slot", exact_dedup._slot(bits)).join(slots, "slot").groupBy("bucket").count().collect()
+    assert sum(r["count"] for r in held) == 400 and max(r["count"] for r in held) <= 40 and bits > 7
+
+
 def test_near_groups_equal_brute_force(documents):
     rng, rows = random.Random(3), list(ODD)
     for i in range(40):              # near copies with a few changed words
@@ -71,7 +91,9 @@ def test_near_copies_without_ids_are_grouped_like_brute_force(documents):
     assert all(len(alike[t].intersection(kept)) == 1 for t in texts)
 
 
-def test_a_crowd_of_variants_is_grouped_like_brute_force(documents):
+@pytest.mark.parametrize("pairs", [near_dedup.PAIRS_PER_TEXT, 3])
+def test_a_crowd_of_variants_is_grouped_like_brute_force(documents, monkeypatch, pairs):
+    monkeypatch.setattr(near_dedup, "PAIRS_PER_TEXT", pairs)    # 3: most texts are sent to several tasks
     rng, rows = random.Random(8), []
     for i in range(160):             # words dropped from or added to one text or an earlier variant
         words = (rows[rng.randrange(i)][1] if i % 5 == 4 else BASE).split()

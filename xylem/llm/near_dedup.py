@@ -17,9 +17,9 @@ guide, ``x`` and ``y`` can only be linked if they share enough of their
 differences, so prefix filtering on the differences finds every link without
 listing the pairs that are just below the threshold.
 
-With 60 bands of 7, a pair of similarity 0.8 shares no band with a probability
-below one in a million, and a pair that only has a passage in common (0.3)
-becomes a candidate with a probability of about one in a hundred.
+With 60 bands of 7, a pair of similarity 0.8 shares fewer than the two bands
+that it needs with a probability of about one in 80,000, and a pair that only
+has a passage in common (0.3) shares one with about one in a hundred.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from xylem.llm.components import connected_components
 from xylem.llm.corpus import FOLD, map_texts, pick, read_documents, stored
+from xylem.operators.joins import join_lookup
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -41,6 +42,8 @@ BANDS, BAND_ROWS = 60, 7
 LEADERS = 3
 # Bands that a pair of different groups must share to be compared.
 SHARED_BANDS = 2
+# Pairs of one document that are compared in one task; a document with more is sent to several.
+PAIRS_PER_TEXT = 200
 # Least similarity of a document to its guide for pairs to be found by their differences.
 RELATED = 0.4
 
@@ -125,10 +128,19 @@ def compare(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, judg
     ``heads`` names one document per node, whose text is read again.  Where
     several rows have its id (or none) and its text, one of them is compared.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(heads, "node")
+    uses = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
+        F.ceil(F.count(F.lit(1)) / PAIRS_PER_TEXT).alias("parts"))
+    uses = stored(uses, "near-uses")
+    wanted = uses.join(heads, "node").select("node", "parts", F.col("doc_id").alias("id"), "mark")
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
-             .join(wanted.select("node", F.col("doc_id").alias("id"), "mark"), "mark")
-             .where(F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text").dropDuplicates(["node"]))
+             .join(wanted, "mark").where(F.col("doc_id").eqNullSafe(F.col("id")))
+             .select("node", "parts", "text").dropDuplicates(["node"])
+             .select("node", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "text"))
+    # Most texts have one part; the pairs of the others are dealt by their other side.
+    crowded = uses.where("parts > 1")
+    for side, other in (("a", "b"), ("b", "a")):
+        pairs = join_lookup(pairs, crowded.withColumnRenamed("node", side), side, "left").withColumn(
+            f"part_{side}", F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1)))).drop("parts")
     names = [part.split()[0] for part in schema.split(", ")]
 
     def make():
@@ -150,8 +162,8 @@ def compare(pairs: DataFrame, heads: DataFrame, docs: DataFrame, size: int, judg
             return {name: [row[i] for row in out] for i, name in enumerate(names)}
         return work
 
-    joined = (pairs.join(texts.withColumnRenamed("node", "a"), "a")
-              .join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"))
+    joined = (pairs.join(texts.withColumnsRenamed({"node": "a", "part": "part_a"}), ["a", "part_a"])
+              .join(texts.withColumnsRenamed({"node": "b", "part": "part_b", "text": "other"}), ["b", "part_b"]))
     return map_texts(joined, ["a", "b", "text", "other"], make, schema)
 
 
