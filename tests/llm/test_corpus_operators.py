@@ -216,6 +216,29 @@ def test_languages(documents):
     assert got[90].lang_pred == got[91].lang_pred == "und" and got[91].score == 0
 
 
+def test_strings_of_letters_alone_are_judged():
+    # Made-up credentials for the test.
+    rng, letters = random.Random(31), secrets.ALPHABET[:52]
+    ordinary = prose(9, 4000) + " AbstractProxyFactoryBean get_all_fields row_2_of_field" * 100
+    ratio = secrets.fit_ratio(secrets.transitions(secrets.random_strings()), secrets.transitions(ordinary.split()))
+    keys = ["".join(rng.choices(letters, k=rng.randint(24, 48))) for _ in range(300)]
+    assert sum(len(secrets.random_spans(k, ratio, [])) for k in keys) >= 290
+    names = ["AbstractFactoryBeanProxyBean", "row_of_all_fields_of_all_rows", "".join(prose(10, 8).split()), letters]
+    assert not any(secrets.random_spans(n, ratio, []) for n in names)
+
+
+def test_long_texts_in_no_known_language_go(documents):
+    def text(parts, seed, n):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(parts, k=3)) for _ in range(n))
+    known = {"xx": ["the", "ing", "and", "tion"], "yy": ["ung", "sch", "ein", "für"]}
+    rows = [(i, text(known[lang], i, 1 + i % 40), lang, None) for i in range(80) for lang in [("xx", "yy")[i % 2]]]
+    odd = [(100 + i, text("abcdefghijklmnopqrstuvwxyz", i, 200), "xx", None) for i in range(2)]
+    odd += [(110, "12 !", "xx", None), (111, None, "xx", None), (112, "", None, None)]
+    kept = language.keep_known_languages(documents(rows + odd)).collect()
+    assert sorted(r.doc_id for r in kept) == [r[0] for r in rows]
+
+
 def test_fingerprints_follow_likeness(documents):
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(documents(ODD)).collect()}
     assert got[8].fingerprint == got[12].fingerprint != got[11].fingerprint

@@ -27,7 +27,11 @@ DIMENSIONS = 4096
 SYMBOLS = 64               # 0: a gap between words; 1-26: a-z; the rest: other letters, hashed
 GRAMS = SYMBOLS ** 3
 UNKNOWN = "und"
-LEAST_SCORE = 0.01         # below it, a text is in no known language
+# A text is in no known language if its n-grams are, on average, less than this
+# share as close to the prototype as those of the training texts, by more than
+# this many standard errors.
+LEAST_SHARE = 0.6
+ERRORS = 4.0
 HELD_OUT = 2               # this remainder of crc32(doc_id) by 4 is kept for testing
 _TOP = 0x32400             # no letters lie above
 
@@ -64,9 +68,15 @@ def gram_vectors(grams: np.ndarray, dimensions: int = DIMENSIONS, seed: int = 11
 
 @dataclass
 class LanguageModel:
-    """Languages and, per n-gram, the dot product with each normed prototype."""
+    """Languages and, per n-gram, the dot product with each normed prototype.
+
+    ``usual`` and ``spread`` are the mean and the deviation of these products
+    over the n-grams of each language's training texts.
+    """
     languages: list[str]
     dots: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
 
 
 def held_out(doc_id: Column) -> Column:
@@ -116,25 +126,53 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     dots = np.zeros((GRAMS, len(languages)), dtype=np.float32)
     for grams in blocks:
         dots[grams] = gram_vectors(grams) @ prototypes.T
-    return LanguageModel(languages, dots)
+    weights = by_language.T / np.maximum(by_language.sum(axis=1), 1)
+    usual = (weights * dots).sum(axis=0)
+    spread = np.sqrt((weights * np.square(dots - usual)).sum(axis=0))
+    return LanguageModel(languages, dots, usual, spread)
 
 
-def identify(text: str | None, model: LanguageModel, table: np.ndarray) -> tuple[str, float]:
-    """The nearest language and its cosine, from 0 to 1.
+def nearest(text: str | None, model: LanguageModel, table: np.ndarray) -> tuple[int, float, float, int] | None:
+    """Number of the nearest language, dot product, root of the summed squared n-gram counts, and n-grams.
 
-    The vectors of different n-grams are nearly orthogonal, so a text's norm
-    follows from its n-gram counts.  An n-gram that no training text has adds
-    nothing to the dot products.
+    An n-gram that no training text has adds nothing to the dot products.  None
+    for a text without letters.
     """
     grams = letter_grams(text or "", table)
     if not len(grams) or not model.languages:
-        return UNKNOWN, 0.0
+        return None
     dots = model.dots[grams].sum(axis=0)
     best = int(np.argmax(dots))
     grams = np.sort(grams)
     runs = np.diff(np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1], [True]))))
-    norm = math.sqrt(DIMENSIONS * float(np.square(runs, dtype=np.float64).sum()))
-    return model.languages[best], min(1.0, max(0.0, float(dots[best]) / norm))
+    return best, float(dots[best]), math.sqrt(float(np.square(runs, dtype=np.float64).sum())), len(grams)
+
+
+def identify(text: str | None, model: LanguageModel, table: np.ndarray) -> tuple[str, float]:
+    """The nearest language and its cosine, from 0 to 1.
+
+    The vectors of different n-grams are nearly orthogonal, so a text's norm
+    follows from its n-gram counts.
+    """
+    found = nearest(text, model, table)
+    if found is None:
+        return UNKNOWN, 0.0
+    best, dot, root, _ = found
+    return model.languages[best], min(1.0, max(0.0, dot / (math.sqrt(DIMENSIONS) * root)))
+
+
+def in_known_language(text: str | None, model: LanguageModel, table: np.ndarray,
+                      least: float = LEAST_SHARE) -> bool:
+    """Whether a text is like the training texts of its nearest language.
+
+    The fewer different n-grams a text has, the more its mean may stray from
+    theirs, so short texts are judged mildly.
+    """
+    found = nearest(text, model, table)
+    if found is None:
+        return False
+    best, dot, root, n = found
+    return dot + ERRORS * float(model.spread[best]) * root >= least * float(model.usual[best]) * n
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -158,11 +196,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                      "doc_id long, lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
+def keep_known_languages(docs: DataFrame, least: float = LEAST_SHARE) -> DataFrame:
     """The documents in a language of the corpus, with all their columns.
 
-    Texts without letters go, and so do those whose letters are nothing like
-    any language: a score below ``least``.  Short ordinary texts stay.
+    Texts without letters go, and so do random letters and most texts in other
+    languages from about a hundred letters on.  Shorter ones stay.
     """
     labelled = docs.where(~held_out(F.col("doc_id"))).select("text", "lang")
     shared = docs.sparkSession.sparkContext.broadcast(fit_languages(labelled))
@@ -172,8 +210,8 @@ def keep_known_languages(docs: DataFrame, least: float = LEAST_SCORE) -> DataFra
         table, model = symbol_table(), shared.value
         for batch in batches:
             for part in slices(batch):
-                found = (identify(t, model, table) for t in part["text"].to_pylist())
-                yield part.filter(pa.array([lang != UNKNOWN and score >= least for lang, score in found], pa.bool_()))
+                yield part.filter(pa.array([in_known_language(t, model, table, least)
+                                            for t in part["text"].to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

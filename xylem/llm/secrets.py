@@ -27,12 +27,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 
-# Strings that the models judge: long, with a letter and a digit.
+# Strings that the models judge: long, with a letter.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Least log-likelihood ratio, in nats in all and per character.
 MIN_RATIO = 12.0
 MIN_RATIO_PER_CHAR = 0.35
+# The same for strings without a digit, since long names and compound words look less ordinary.
+MIN_RATIO_NO_DIGIT = 2.5
 # Weight of the overall character frequencies, in transitions, after each character.
 PRIOR = 20.0
 # Documents whose identifiers the ordinary model is fitted on, and made random strings.
@@ -111,17 +113,23 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def counts_up(s: str) -> bool:
+    """Whether most characters follow the one before, as in a written-out alphabet."""
+    return sum(ord(b) - ord(a) == 1 for a, b in zip(s, s[1:])) > len(s) / 2
+
+
 def random_spans(text: str, ratio: dict, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Strings outside ``taken`` that the random model explains clearly better."""
     found = []
     for m in CANDIDATE.finditer(text):
         s = m[0]
-        if s.isalpha() or s.isdigit() or not re.search("[0-9]", s) or not re.search("[A-Za-z]", s):
+        if not re.search("[A-Za-z]", s) or counts_up(s):
             continue
         if any(start < m.end() and m.start() < end for start, _, end in taken):
             continue
         gain = sum(ratio[pair] for pair in zip("^" + s, s))
-        if gain >= max(MIN_RATIO, MIN_RATIO_PER_CHAR * len(s)):
+        per_char = MIN_RATIO_PER_CHAR if re.search("[0-9]", s) else MIN_RATIO_NO_DIGIT
+        if gain >= max(MIN_RATIO, per_char * len(s)):
             found.append((m.start(), 3, m.end()))
     return found
 
