@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from xylem.operators import grid, heights, measurements as ms, profiling as pf,
 from xylem.operators.fallback import assign_by_level_fallback
 from xylem.operators.spellings import harmonized_catalog
 from xylem.operators.volume_tables import fit_volume_tables
-from xylem.plans import catalog_jobs as cj
+from xylem.plans import catalog_jobs as cj, profile_jobs as pj, queries
 from xylem.plans.ingest import CatalogIngest
 from xylem.session import new_output_dir
+from xylem.sources import tables
 from xylem.sources.staging import write_staged_csv
 
 PINE = ["Durango", "0101", "13.2.1.1", "Pinus dura"]
@@ -131,3 +133,17 @@ def test_catalog_keys_get_one_spelling(spark):
     assert replaced.count() == 5
     again, _ = harmonized_catalog(once.drop("n_changed"))
     assert again.where("n_changed > 0").isEmpty()
+
+
+def test_volumes_use_predicted_heights_only_where_none_was_measured(spark, sf0001):
+    measured = {r.record_id: r.alt_m for r in ms.current_measurements(tables.measurements(spark, sf0001)).collect()}
+    predicted = {r.record_id: r.alt_pred_m for r in pj.impute_missing_heights(spark, sf0001).collect()}
+    got = pj.evaluate_with_imputed_heights(spark, sf0001).collect()
+    assert {r.imputed for r in got} == {True, False}
+    for r in got:
+        assert r.imputed == (measured[r.record_id] is None and predicted.get(r.record_id) is not None)
+        if r.imputed:
+            assert r.alt_used == pytest.approx(predicted[r.record_id])
+    plain = queries.evaluate_tree_volumes(spark, sf0001).select(*vol.EVALUATION_COLUMNS).collect()
+    assert (Counter(str(tuple(r)) for r in plain if measured[r.record_id] is not None)
+            == Counter(str(tuple(r)[:len(vol.EVALUATION_COLUMNS)]) for r in got if measured[r.record_id] is not None))
