@@ -8,10 +8,10 @@ up of many small additions, it is rewritten once as a whole.  No watermark is
 used: a record is never dropped for lateness, because the version rule (latest
 ``received_at`` wins) does not depend on arrival order.
 
-* :class:`MeasurementStream` adds the versions of records that arrive, with
-  their tree volumes if it has a catalog; the current, accepted and quarantined
-  records follow from them.  Volume totals are kept beside them: each batch
-  takes off what its records counted before and adds what they count now.
+* :class:`MeasurementStream` adds the versions of records that arrive; the
+  current, accepted and quarantined records follow from them.  With a catalog,
+  volume totals are kept beside them: each batch takes off what its records
+  counted before and adds what they count now.
 * :class:`WorkbookStream` registers each logged delivery once, validates and
   ingests it; the published catalog holds the rows of the newest valid delivery
   of each file.
@@ -29,28 +29,31 @@ from xylem.operators import deliveries as dv
 from xylem.operators import measurements as ms
 from xylem.operators import volumes as vol
 from xylem.plans.ingest import CatalogIngest
-from xylem.session import materialize
+from xylem.session import materialize, store
 from xylem.sources.staging import CATALOG_SCHEMA
 from xylem.sources.versions import add, publish, read_current, read_summary
 
 # A table made up of more additions than this is rewritten as a whole.
 MAX_ADDITIONS = 100
 
-VOLUME = T.StructType([
-    T.StructField("estado", T.StringType()), T.StructField("taxon", T.StringType()),
-    T.StructField("volume_m3", T.DoubleType())])
+# Up to this many record ids are broadcast to find their stored versions.
+MAX_SEEN = 2_000_000
 
 TOTALS_SCHEMA = T.StructType([
-    *VOLUME.fields[:2], T.StructField("n_trees", T.LongType()), T.StructField("total_volume_m3", T.DoubleType())])
+    T.StructField("estado", T.StringType()), T.StructField("taxon", T.StringType()),
+    T.StructField("n_trees", T.LongType()), T.StructField("total_volume_m3", T.DoubleType())])
+
 
-VERSION_SCHEMA = T.StructType([*ms.MEASUREMENT_SCHEMA.fields, T.StructField("volume", VOLUME)])
+def _of_records(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose record_id is in ``ids``, or with ``left_anti`` is not; null is an id like any other."""
+    return rows.join(ids.select(F.col("record_id").alias("id")), F.col("record_id").eqNullSafe(F.col("id")), how)
 
 
 class MeasurementStream:
     """Streaming intake of tree measurements into current/accepted/quarantine tables.
 
-    With a ``catalog``, which is fixed for the life of the stream, every version
-    of a record is evaluated once, when it arrives.
+    With a ``catalog``, which is fixed for the life of the stream, the trees that
+    arrive are evaluated for the totals, together with the versions they replace.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, catalog: DataFrame | None = None,
@@ -61,37 +64,41 @@ class MeasurementStream:
         self.max_additions = max_additions
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(ms.current_measurements(batch))
+        rows = store(ms.current_measurements(batch))
         if rows.isEmpty():
             return
-        if self.equations is None:
-            rows = rows.withColumn("volume", F.lit(None).cast(VOLUME))
-        else:
-            volumes = vol.tree_volume_choice(vol.Evaluation(rows, self.equations).frame).select(
-                F.col("record_id").alias("valued"), F.struct(*VOLUME.names).alias("volume"))
-            rows = materialize(rows.join(volumes, F.col("record_id").eqNullSafe(F.col("valued")), "left").drop("valued"))
         if add(rows, self.path, self._new_totals(rows)) > self.max_additions:
             publish(self.current(), self.path, self._totals())
 
     def _versions(self) -> DataFrame:
-        return read_current(self.spark, self.path, VERSION_SCHEMA)
+        return read_current(self.spark, self.path, ms.MEASUREMENT_SCHEMA)
+
+    def _totals(self) -> DataFrame | None:
+        """The stored totals; a stream without a catalog keeps none."""
+        return None if self.equations is None else read_summary(self.spark, self.path, TOTALS_SCHEMA)
 
-    def _totals(self) -> DataFrame:
-        return read_summary(self.spark, self.path, TOTALS_SCHEMA)
+    def _new_totals(self, rows: DataFrame) -> DataFrame | None:
+        """The totals once ``rows`` have arrived; rows that are already stored change nothing.
 
-    def _new_totals(self, rows: DataFrame) -> DataFrame:
-        """The totals once ``rows`` have arrived; rows that are already stored change nothing."""
-        arrived = rows.select(F.col("record_id").alias("arrived"))
-        stored = self._versions().join(arrived, F.col("record_id").eqNullSafe(F.col("arrived")), "left_semi")
-        before = ms.current_measurements(stored, also=("volume",))
-        after = ms.current_measurements(stored.unionByName(rows), also=("volume",))
+        Only records that have stored versions are compared with them.
+        """
+        if self.equations is None:
+            return None
+        versions = self._versions()
+        seen = materialize(_of_records(versions.select("record_id"), rows).distinct())
+        if seen.count() <= MAX_SEEN:
+            seen = F.broadcast(seen)
+        stored = store(_of_records(versions, seen))
+        before = ms.current_measurements(stored)
+        after = ms.current_measurements(stored.unionByName(_of_records(rows, seen)))
 
         def counted(records: DataFrame, sign: int) -> DataFrame:
-            return records.where("volume is not null").select(
-                "volume.estado", "volume.taxon", F.lit(sign).cast("long").alias("n_trees"),
-                (sign * F.col("volume.volume_m3")).alias("total_volume_m3"))
+            return vol.tree_volume_choice(vol.Evaluation(records, self.equations).frame).select(
+                "estado", "taxon", F.lit(sign).cast("long").alias("n_trees"),
+                (sign * F.col("volume_m3")).alias("total_volume_m3"))
 
-        return (self._totals().unionByName(counted(before, -1)).unionByName(counted(after, 1))
+        changes = counted(before, -1).unionByName(counted(after.unionByName(_of_records(rows, seen, "left_anti")), 1))
+        return (self._totals().unionByName(changes)
                 .groupBy("estado", "taxon").agg(F.sum("n_trees").alias("n_trees"),
                                                 F.sum("total_volume_m3").alias("total_volume_m3"))
                 .where("n_trees > 0"))
@@ -104,8 +111,8 @@ class MeasurementStream:
         return writer.start()
 
     def current(self) -> DataFrame:
-        """The current version of every record, with its volume (null: none)."""
-        return ms.current_measurements(self._versions(), also=("volume",))
+        """The current version of every record."""
+        return ms.current_measurements(self._versions())
 
     def accepted(self) -> DataFrame:
         return ms.accepted_measurements(self.current())
@@ -115,7 +122,8 @@ class MeasurementStream:
 
     def volume_totals(self) -> DataFrame:
         """Trees, total and mean volume per state and taxon, as kept since the first batch."""
-        return self._totals().withColumn("mean_volume_m3", F.col("total_volume_m3") / F.col("n_trees"))
+        totals = self.spark.createDataFrame([], TOTALS_SCHEMA) if self.equations is None else self._totals()
+        return totals.withColumn("mean_volume_m3", F.col("total_volume_m3") / F.col("n_trees"))
 
 
 # ``load`` names the run of a batch that wrote a row.  Rows of a run that died
