@@ -60,3 +60,12 @@ def test_fallback_steps_are_settled_once_per_assigned_keys(table):
     found = {(r.t_eco, r.t_taxon): {t.step for t in r.tried} for r in step_equations(table.rows).collect()}
     assert found == {("13.2.1.1", "Pinus dura"): {2, 4, 5, 6, 7}, ("9.9.9.9", "Pinus dura"): {2, 4, 6, 7},
                      ("13.2.1.1", "Pinus alta"): {5, 6, 7}}
+
+
+def test_intake_alone_does_not_read_stored_versions(spark, monkeypatch):
+    job = jobs.MeasurementStream(spark, new_output_dir(spark, "test-intake"))
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "read_current", None)
+        job.process_batch(trees(spark, 5.0), 0)
+        job.process_batch(trees(spark, 5.0, 6.0), 1)
+    assert job.accepted().count() == 2 and job.volume_totals().isEmpty()
