@@ -62,6 +62,11 @@ def test_fallback_steps_are_settled_once_per_assigned_keys(table):
                      ("13.2.1.1", "Pinus alta"): {5, 6, 7}}
 
 
+def test_equal_equations_are_tried_once(table):
+    found = cascade.distinct_equations(step_rows(table.rows)).where("step = 7")
+    assert sorted(r.row_no for r in found.collect()) == [3, 4]
+
+
 def test_intake_alone_does_not_read_stored_versions(spark, monkeypatch):
     job = jobs.MeasurementStream(spark, new_output_dir(spark, "test-intake"))
     with monkeypatch.context() as patch:
