@@ -67,6 +67,14 @@ def test_equal_equations_are_tried_once(table):
     assert sorted(r.row_no for r in found.collect()) == [3, 4]
 
 
+def test_keys_meet_the_catalog_in_one_join(spark, table, monkeypatch):
+    calls, real = [], tree_keys.join_lookup
+    monkeypatch.setattr(tree_keys, "join_lookup", lambda *a: (calls.append(1), real(*a))[1])
+    rows = trees(spark, 5.0, 6.0).withColumn("taxon", F.when(F.col("record_id") == 1, "PINUS DURA").otherwise(F.col("taxon")))
+    assert [(r.record_id, r.taxon, r.n_rows) for r in tree_keys.repair_tree_keys(rows, table.rows).collect()] == [(1, "Pinus dura", 2)]
+    assert len(calls) == 1
+
+
 def test_intake_alone_does_not_read_stored_versions(spark, monkeypatch):
     job = jobs.MeasurementStream(spark, new_output_dir(spark, "test-intake"))
     with monkeypatch.context() as patch:
