@@ -75,6 +75,14 @@ def test_keys_meet_the_catalog_in_one_join(spark, table, monkeypatch):
     assert len(calls) == 1
 
 
+def test_only_trees_without_a_height_meet_the_predictions(spark):
+    current = trees(spark, 5.0, None)
+    predicted = spark.createDataFrame([(0, 9.0), (1, 7.0)], "record_id long, alt_pred_m double")
+    filled = heights.with_imputed_heights(current, predicted)
+    assert sorted((r.record_id, r.alt_used, r.imputed) for r in filled.collect()) == [(0, 5.0, False), (1, 7.0, True)]
+    assert "Union" in plan(filled)
+
+
 def test_intake_alone_does_not_read_stored_versions(spark, monkeypatch):
     job = jobs.MeasurementStream(spark, new_output_dir(spark, "test-intake"))
     with monkeypatch.context() as patch:
