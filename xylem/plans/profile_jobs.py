@@ -10,6 +10,7 @@ from xylem.operators import grid, heights, measurements as ms, profiling as pf
 from xylem.operators import volumes as vol
 from xylem.operators.fallback import assign_by_level_fallback
 from xylem.plans.ingest import CatalogIngest
+from xylem.session import store
 from xylem.sources import tables
 
 
@@ -101,13 +102,10 @@ def impute_missing_heights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_with_imputed_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree volumes with missing heights filled by the fitted curves."""
-    current = ms.current_measurements(tables.measurements(spark, data_dir))
+    current = store(ms.current_measurements(tables.measurements(spark, data_dir)).drop("measured_at", "received_at", "remarks"))
     filled = heights.with_imputed_heights(current, heights.impute_missing_heights(current))
-    ev = vol.Evaluation(filled, _ingest(spark, data_dir).catalog, alt_col="alt_used")
-    imputed = filled.select("record_id", "imputed")
-    return (ev.frame.join(imputed, "record_id", "left")
-            .select(*vol.EVALUATION_COLUMNS, F.col("alt_eval").alias("alt_used"),
-                    F.coalesce("imputed", F.lit(False)).alias("imputed")))
+    ev = vol.Evaluation(filled, _ingest(spark, data_dir).catalog, alt_col="alt_used", also=("imputed",))
+    return ev.frame.select(*vol.EVALUATION_COLUMNS, F.col("alt_eval").alias("alt_used"), "imputed")
 
 
 def assign_equation_by_level_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
