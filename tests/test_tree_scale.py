@@ -35,6 +35,11 @@ def table(spark):
     return vol.EquationTable(CatalogIngest(cell_frame(spark, workbook("w", rows))).catalog)
 
 
+def test_values_of_a_version_are_shuffled_once(spark):
+    current = ms.current_measurements(trees(spark, 5.0, None))
+    assert "min_by" not in plan(current) and sorted(current.collect()) == sorted(trees(spark, 5.0, None).collect())
+
+
 def test_reports_per_tree_need_no_shuffle_after_the_match(spark, table):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,6 +1,6 @@
 """Tree measurements: current versions, intake validation, quarantine, reports.
 
-Versions of a record are reduced with ``min_by`` over an ordering struct, a
+Versions of a record are reduced to the minimum of an ordering struct, a
 declarative aggregate with map-side partial aggregation, so a record that
 arrives many times never gathers all its copies in one task before reducing.
 """
@@ -64,15 +64,17 @@ def version_order() -> F.Column:
     )
 
 
-def current_measurements(rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+def current_measurements(rows: DataFrame) -> DataFrame:
     """One row per record_id: its current version, values as stored.
 
-    ``also`` names further columns to keep; they must follow from the others.
+    The values are read back from the ordering struct, which holds them all, so
+    each is shuffled once.
     """
-    payload = F.struct(*[F.col(c) for c in (*MEASUREMENT_COLUMNS, *also)])
-    return (rows.groupBy("record_id")
-            .agg(F.min_by(payload, version_order()).alias("v"))
-            .select("v.*"))
+    back = {"record_id": F.col("record_id"), "received_at": F.timestamp_micros(-F.col("v.k1")),
+            "diam_cm": -F.col("v.k3"), "alt_m": -F.col("v.k5"),
+            **{c: F.col(f"v.t_{c}") for c in TIE_BREAK_COLUMNS}}
+    return rows.groupBy("record_id").agg(F.min(version_order()).alias("v")).select(
+        *[back[c].alias(c) for c in MEASUREMENT_COLUMNS])
 
 
 def merge_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
