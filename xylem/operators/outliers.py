@@ -9,7 +9,7 @@ from xylem.functions.text import squish
 from xylem.operators.heights import finite_positive
 from xylem.operators.joins import join_lookup
 from xylem.operators.medians import exact_medians
-from xylem.session import materialize
+from xylem.session import materialize, store
 
 MIN_TREES = 10
 LEAST_SPREAD = 1e-9
@@ -28,7 +28,7 @@ def screen_outliers(current: DataFrame) -> DataFrame:
     ``MIN_TREES`` trees or without any spread.
     """
     taxon = squish("taxon")
-    trees = materialize(current.where((taxon != "") & finite_positive("diam_cm") & finite_positive("alt_m")).select(
+    trees = store(current.where((taxon != "") & finite_positive("diam_cm") & finite_positive("alt_m")).select(
         "record_id", taxon.alias("taxon"), "diam_cm", "alt_m", F.ln(F.col("alt_m") / F.col("diam_cm")).alias("x")))
     centre = exact_medians(trees, "taxon", "x", "record_id").where(F.col("n") >= MIN_TREES).select(
         "taxon", F.col("n").alias("n_taxon"), F.col("median").alias("median_x"))
