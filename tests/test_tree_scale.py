@@ -40,6 +40,11 @@ def test_values_of_a_version_are_shuffled_once(spark):
     assert "min_by" not in plan(current) and sorted(current.collect()) == sorted(trees(spark, 5.0, None).collect())
 
 
+def test_versions_are_sorted_only_after_their_shuffle(spark):
+    before_shuffle = plan(ms.current_measurements(trees(spark, 5.0))).rpartition("Exchange")[2]
+    assert before_shuffle and "Sort" not in before_shuffle
+
+
 def test_reports_per_tree_need_no_shuffle_after_the_match(spark, table):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,8 +1,8 @@
 """Tree measurements: current versions, intake validation, quarantine, reports.
 
-Versions of a record are reduced to the minimum of an ordering struct, a
-declarative aggregate with map-side partial aggregation, so a record that
-arrives many times never gathers all its copies in one task before reducing.
+Versions of a record are reduced to the minimum of an ordering struct.  Few
+records arrive more than once, so rows are dealt by record before they are
+sorted and reduced; sorting whole input splits first would spill and save nothing.
 """
 
 from __future__ import annotations
@@ -68,12 +68,12 @@ def current_measurements(rows: DataFrame) -> DataFrame:
     """One row per record_id: its current version, values as stored.
 
     The values are read back from the ordering struct, which holds them all, so
-    each is shuffled once.
+    each is shuffled once.  Rows are sorted only after the shuffle, in its small partitions.
     """
     back = {"record_id": F.col("record_id"), "received_at": F.timestamp_micros(-F.col("v.k1")),
             "diam_cm": -F.col("v.k3"), "alt_m": -F.col("v.k5"),
             **{c: F.col(f"v.t_{c}") for c in TIE_BREAK_COLUMNS}}
-    return rows.groupBy("record_id").agg(F.min(version_order()).alias("v")).select(
+    return rows.repartition("record_id").groupBy("record_id").agg(F.min(version_order()).alias("v")).select(
         *[back[c].alias(c) for c in MEASUREMENT_COLUMNS])
 
 
