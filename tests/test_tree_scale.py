@@ -100,3 +100,13 @@ def test_intake_alone_does_not_read_stored_versions(spark, monkeypatch):
         job.process_batch(trees(spark, 5.0), 0)
         job.process_batch(trees(spark, 5.0, 6.0), 1)
     assert job.accepted().count() == 2 and job.volume_totals().isEmpty()
+
+
+def test_totals_store_only_records_that_arrive_again(spark, table, monkeypatch):
+    sizes, real = [], jobs.store
+    monkeypatch.setattr(jobs, "store", lambda df: (out := real(df), sizes.append(out.count()))[0])
+    job = jobs.MeasurementStream(spark, new_output_dir(spark, "test-totals-once"))
+    job.equations = table
+    job.process_batch(trees(spark, 5.0), 0)
+    job.process_batch(trees(spark, 5.0, 6.0), 1)
+    assert sizes == [0, 1] and job.accepted().count() == 2

@@ -64,26 +64,26 @@ class MeasurementStream:
         self.max_additions = max_additions
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = store(ms.current_measurements(batch))
-        if rows.isEmpty():
+        if batch.isEmpty():
             return
-        if add(rows, self.path, self._new_totals(rows)) > self.max_additions:
-            publish(self.current(), self.path, self._totals())
+        if self.equations is None:
+            if add(ms.current_measurements(batch), self.path) > self.max_additions:
+                publish(self.current(), self.path)
+        elif add(ms.current_measurements(batch), self.path, self._new_totals) > self.max_additions:
+            totals = self._totals()
+            publish(self.current(), self.path, lambda _: totals)
 
     def _versions(self) -> DataFrame:
         return read_current(self.spark, self.path, ms.MEASUREMENT_SCHEMA)
 
-    def _totals(self) -> DataFrame | None:
-        """The stored totals; a stream without a catalog keeps none."""
-        return None if self.equations is None else read_summary(self.spark, self.path, TOTALS_SCHEMA)
+    def _totals(self) -> DataFrame:
+        return read_summary(self.spark, self.path, TOTALS_SCHEMA)
 
-    def _new_totals(self, rows: DataFrame) -> DataFrame | None:
+    def _new_totals(self, rows: DataFrame) -> DataFrame:
         """The totals once ``rows`` have arrived; rows that are already stored change nothing.
 
         Only records that have stored versions are compared with them.
         """
-        if self.equations is None:
-            return None
         versions = self._versions()
         seen = materialize(_of_records(versions.select("record_id"), rows).distinct())
         if seen.count() <= MAX_SEEN:
