@@ -110,3 +110,11 @@ def test_totals_store_only_records_that_arrive_again(spark, table, monkeypatch):
     job.process_batch(trees(spark, 5.0), 0)
     job.process_batch(trees(spark, 5.0, 6.0), 1)
     assert sizes == [0, 1] and job.accepted().count() == 2
+
+
+def test_intake_alone_adds_rows_as_they_arrive(spark, monkeypatch):
+    job = jobs.MeasurementStream(spark, new_output_dir(spark, "test-intake-plain"))
+    with monkeypatch.context() as patch:
+        patch.setattr(ms, "current_measurements", None)
+        job.process_batch(trees(spark, 5.0).union(trees(spark, 5.0)), 0)
+    assert job.accepted().count() == 1

@@ -67,7 +67,8 @@ class MeasurementStream:
         if batch.isEmpty():
             return
         if self.equations is None:
-            if add(ms.current_measurements(batch), self.path) > self.max_additions:
+            # Versions are reduced when read, so rows are added as they arrive, without a shuffle.
+            if add(batch.select(*ms.MEASUREMENT_COLUMNS), self.path) > self.max_additions:
                 publish(self.current(), self.path)
         elif add(ms.current_measurements(batch), self.path, self._new_totals) > self.max_additions:
             totals = self._totals()
