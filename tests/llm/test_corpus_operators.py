@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -157,6 +158,19 @@ def test_packing_is_an_exact_round_trip(documents):
         assert at <= packing.WINDOW
 
 
+def test_the_words_kept_for_encoding_take_little_memory(monkeypatch):
+    # Made-up words, each with one made-up id.
+    monkeypatch.setattr(tokens.TextEncoder, "_learn", lambda self, words: self.known.update(
+        (w, zlib.crc32(w).to_bytes(4, "little")) for w in words))
+    model = tokens.TextEncoder(tokens.read_definition())
+    for start in range(0, 1_200_000, 100_000):
+        words = [f"w{i:07d}" for i in range(start, start + 100_000)]
+        got = model.encode([" ".join(words[i:i + 500]) for i in range(0, len(words), 500)])
+        assert b"".join(got) == b"".join(zlib.crc32(w.encode()).to_bytes(4, "little") for w in words)
+    held = sum(sys.getsizeof(x) for t in (model.known, model.older) for item in t.items() for x in item)
+    assert held + sys.getsizeof(model.known) + sys.getsizeof(model.older) < 100_000_000
+
+
 def test_mix_reaches_targets(documents):
     rows = [(i, prose(i, 5 + i % 40), "en", f"s{i % 4}") for i in range(400)] + [(999, None, None, None)]
     docs = documents(rows)

@@ -29,7 +29,8 @@ WINDOW = 2048
 END_ID = 1                 # follows every document
 # Open windows per task; when there are more, they are poured together early.
 MAX_OPEN = 4096
-ROWS_OUT = 2_000
+# Windows handed on at a time; with their ids they take about 8 KB each.
+WINDOWS_OUT = 250
 TASK_BITS = 33             # sequence ids: the task's partition above, its own count below
 
 PLACES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -156,7 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
         for pieces in windows():
             done.append((sequence, pieces))
             sequence += 1
-            if len(done) == ROWS_OUT:
+            if len(done) == WINDOWS_OUT:
                 yield rows(done)
                 done = []
         yield rows(done)

@@ -18,8 +18,11 @@ from tokenizers import Tokenizer
 from xylem.llm.corpus import FOLD
 
 WORD_END = "</w>"
-# Words kept at a time.  A full table makes room, and keeps those that are used again.
-KEPT_WORDS = 1_000_000
+# Words kept at a time.  A full table makes room, and keeps those that are used again;
+# it and the one before take up to 100 MB in each Python worker.
+KEPT_WORDS = 300_000
+# Texts whose words are looked up together hold about this many bytes.
+GROUP_BYTES = 200_000
 # Words encoded in one call.
 JOINED = 2_000
 
@@ -59,27 +62,38 @@ class TextEncoder:
         """The ids of every text, as the tokenizer gives them without adding special tokens."""
         if not self.by_word:
             return self._whole(texts)
-        return [self._by_word(text) for text in texts]
+        out: list[bytes] = []
+        group, held = [], 0
+        for text in texts:
+            raw = text.encode("utf-8")
+            group.append(raw)
+            held += len(raw)
+            if held >= GROUP_BYTES:
+                out += self._by_word(group)
+                group, held = [], 0
+        return out + self._by_word(group)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _by_word(self, text: str) -> bytes:
-        raw = text.encode("utf-8")
-        folded = raw.translate(FOLD)
-        if any(token in folded for token in self.special):
-            return self._whole([text])[0]
-        words = (folded if self.folds else raw).split()
-        unseen = set(words).difference(self.known)
+    def _by_word(self, texts: list[bytes]) -> list[bytes]:
+        split: list[list[bytes] | None] = []     # None: to be encoded whole
+        for raw in texts:
+            folded = raw.translate(FOLD)
+            special = any(token in folded for token in self.special)
+            split.append(None if special else (folded if self.folds else raw).split())
+        words = set().union(*filter(None, split))
+        unseen = words.difference(self.known)
         if unseen:
             if len(self.known) + len(unseen) > KEPT_WORDS:
                 self.older, self.known = self.known, {}
-                unseen = set(words)
+                unseen = words
             again = {word for word in unseen if word in self.older}
             self.known.update((word, self.older[word]) for word in again)
             self._learn(unseen - again)
-        return b"".join(map(self.known.__getitem__, words))
+        return [self._whole([raw.decode("utf-8")])[0] if found is None
+                else b"".join(map(self.known.__getitem__, found)) for raw, found in zip(texts, split)]
 
     def _learn(self, words: set[bytes]) -> None:
         plain, closed, others = set(), [], []
