@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from xylem.operators import deliveries as dv
 from xylem.operators import measurements as ms
 from xylem.operators import volumes as vol
+from xylem.operators.joins import join_lookup
 from xylem.plans.ingest import CatalogIngest
 from xylem.session import materialize, store
 from xylem.sources.staging import CATALOG_SCHEMA
@@ -198,11 +199,15 @@ class WorkbookStream:
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def published(self) -> DataFrame:
-        """The published catalog: rows of the delivery in force for each file."""
+        """The published catalog: rows of the delivery in force for each file.
+
+        The few deliveries go to the catalog rows.  Left to itself, Spark would broadcast a
+        catalog whose files are small, though its rows take many times their size.
+        """
         registry = self._read("registry", REGISTRY_SCHEMA)
-        in_force = dv.current_deliveries(registry).select("file_name", "workbook_id").join(
-            registry.select("workbook_id", "load"), "workbook_id")
-        return (self._read("catalog", LOADED_SCHEMA).join(in_force, ["workbook_id", "load"])
+        in_force = materialize(dv.current_deliveries(registry).select("file_name", "workbook_id").join(
+            registry.select("workbook_id", "load"), "workbook_id"))
+        return (join_lookup(self._read("catalog", LOADED_SCHEMA), in_force, ["workbook_id", "load"])
                 .select("file_name", *CATALOG_SCHEMA.names))
 
     def rejected(self) -> DataFrame:
